@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.months import filter_month, month_start
+from ledgerloom.operators import changes as ch
 from ledgerloom.operators import comments as cm
 from ledgerloom.operators import ledger as lg
+from ledgerloom.operators import quality as qa
+from ledgerloom.operators import replication as rep
 from ledgerloom.operators import statement as st
+from ledgerloom.operators import tenants as tn
+from ledgerloom.operators import users as us
 from ledgerloom.operators.access import (
     check_access as _check_access,
     effective_access as _effective_access,
@@ -27,7 +32,8 @@ from ledgerloom.operators.access import (
 )
 from ledgerloom.operators.joins import registered
 from ledgerloom.plans import report as rp
-from ledgerloom.schemas import REPORT_COLUMNS
+from ledgerloom.plans import sync as sy
+from ledgerloom.schemas import COMMENTS, GRANTS, LEDGER, REPLICA, REPORT_COLUMNS, TENANTS, USERS
 from ledgerloom.sources.sinks import JobOutput, read_back, write_table
 from ledgerloom.sources.tables import read_table
 
@@ -334,3 +340,230 @@ def user_report(
         tenants,
         policy,
     )
+
+
+# --- comment changes ----------------------------------------------------------
+
+
+def resolve_feed_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.resolve_feed_tenants(_t(spark, data_dir, "comment_feed"), _t(spark, data_dir, "tenants"))
+
+
+def feed_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.feed_late_changes(_t(spark, data_dir, "comment_feed"))
+
+
+def _validated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.validate_changes(_t(spark, data_dir, "comment_feed"), _t(spark, data_dir, "tenants"))
+
+
+def apply_comment_changes(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Apply the whole feed as one batch; quarantine rejects, write log and outcomes."""
+    out = out or JobOutput.create(spark, "apply_comment_changes")
+    validated = _validated_feed(spark, data_dir)
+    write_table(validated, out.path("validated"))
+    validated = spark.read.parquet(out.path("validated"))
+    comments = _t(spark, data_dir, "entry_comments")
+    write_table(ch.rejected_changes(validated), out.path("quarantine"))
+    write_table(ch.change_outcomes(comments, validated), out.path("outcomes"))
+    log = ch.apply_changes(comments, validated)
+    write_table(log, out.path("log"), partition_by=["client_id"])
+    return read_back(spark, out.path("log"), COMMENTS).select(*ch.LOG_COLUMNS)
+
+
+def comment_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.change_outcomes(_t(spark, data_dir, "entry_comments"), _validated_feed(spark, data_dir))
+
+
+# --- replication --------------------------------------------------------------
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.reconcile_counts(_t(spark, data_dir, "entry_comments"), _t(spark, data_dir, "comment_replica"))
+
+
+def replication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.replication_audit(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "entry_comments"), _t(spark, data_dir, "comment_replica")
+    )
+
+
+def latest_comments_view(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """The replica's latest view, written beside a copy of the replica and named."""
+    out = out or JobOutput.create(spark, "latest_comments_view")
+    view = cm.latest_comments_view(_t(spark, data_dir, "comment_replica"))
+    write_table(view, out.path("replica_latest_comments"), partition_by=["client_id"])
+    stored = read_back(spark, out.path("replica_latest_comments"), REPLICA)
+    stored.createOrReplaceTempView(sy.LATEST_VIEW)
+    return stored
+
+
+def _sync(spark: SparkSession, data_dir: str, purge_empty: bool, out: JobOutput | None) -> DataFrame:
+    out = out or JobOutput.create(spark, "sync_comments_purge_empty" if purge_empty else "sync_comments")
+    target = out.path("replica")
+    write_table(_t(spark, data_dir, "comment_replica"), target, partition_by=["client_id"])
+    result = sy.sync_comments(
+        spark,
+        _t(spark, data_dir, "entry_comments"),
+        _t(spark, data_dir, "tenants"),
+        target,
+        out,
+        purge_empty=purge_empty,
+    )
+    return result.target
+
+
+def sync_comments(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Snapshot sync into a copy of the stored replica; empty tenants keep stale rows."""
+    return _sync(spark, data_dir, False, out)
+
+
+def sync_comments_purge_empty(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Snapshot sync that also clears registered tenants without comments."""
+    return _sync(spark, data_dir, True, out)
+
+
+def ingest_ledger(
+    spark: SparkSession, data_dir: str, clients: Sequence[str] | None = None, out: JobOutput | None = None
+) -> DataFrame:
+    """Load the ledger with its declared schema into a table partitioned by tenant."""
+    out = out or JobOutput.create(spark, "ingest_ledger")
+    df = read_table(spark, data_dir, "ledger_lines", clients=clients, verify=True)
+    write_table(df, out.path("ledger"), partition_by=["client_id"])
+    return read_back(spark, out.path("ledger"), LEDGER)
+
+
+def ingest_comments(
+    spark: SparkSession, data_dir: str, clients: Sequence[str] | None = None, out: JobOutput | None = None
+) -> DataFrame:
+    """Load every comment version with its declared schema, partitioned by tenant."""
+    out = out or JobOutput.create(spark, "ingest_comments")
+    df = read_table(spark, data_dir, "entry_comments", clients=clients, verify=True)
+    write_table(df, out.path("comments"), partition_by=["client_id"])
+    return read_back(spark, out.path("comments"), COMMENTS)
+
+
+# --- tenants --------------------------------------------------------------------
+
+
+def list_tenants(spark: SparkSession, data_dir: str, active_only: bool = False) -> DataFrame:
+    return tn.list_tenants(_t(spark, data_dir, "tenants"), active_only)
+
+
+def search_tenants(spark: SparkSession, data_dir: str, term: str = "", exact: bool = False) -> DataFrame:
+    return tn.search_tenants(_t(spark, data_dir, "tenants"), term, exact)
+
+
+def tenant_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tn.tenant_display_names(_t(spark, data_dir, "tenants"))
+
+
+def register_clients(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    out = out or JobOutput.create(spark, "register_clients")
+    tenants, outcomes = tn.register_clients(_t(spark, data_dir, "tenants"), _t(spark, data_dir, "admin_requests"))
+    write_table(outcomes, out.path("outcomes"))
+    write_table(tenants, out.path("tenants"))
+    return read_back(spark, out.path("tenants"), TENANTS)
+
+
+def insert_missing_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tn.insert_missing_tenants(_t(spark, data_dir, "tenants"), _t(spark, data_dir, "admin_requests"))
+
+
+def delete_clients(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Delete tenants and their grants: grants are written first, then tenants."""
+    out = out or JobOutput.create(spark, "delete_clients")
+    tenants, grants, outcomes = tn.delete_clients(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "tenant_grants"), _t(spark, data_dir, "admin_requests")
+    )
+    write_table(grants, out.path("tenant_grants"))
+    write_table(tenants, out.path("tenants"))
+    write_table(outcomes, out.path("outcomes"))
+    return read_back(spark, out.path("tenant_grants"), GRANTS)
+
+
+# --- users and grants -------------------------------------------------------------
+
+
+def create_users(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    out = out or JobOutput.create(spark, "create_users")
+    users, outcomes = us.create_users(
+        _t(spark, data_dir, "app_users"), _t(spark, data_dir, "access_roles"), _t(spark, data_dir, "admin_requests")
+    )
+    write_table(outcomes, out.path("outcomes"))
+    write_table(users, out.path("app_users"))
+    return read_back(spark, out.path("app_users"), USERS)
+
+
+def update_users(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    out = out or JobOutput.create(spark, "update_users")
+    users, outcomes = us.update_users(
+        _t(spark, data_dir, "app_users"), _t(spark, data_dir, "access_roles"), _t(spark, data_dir, "admin_requests")
+    )
+    write_table(outcomes, out.path("outcomes"))
+    write_table(users, out.path("app_users"))
+    return read_back(spark, out.path("app_users"), USERS).select(
+        "user_id", "email", "first_name", "last_name", "role_id", "is_active", "updated_at"
+    )
+
+
+def delete_users(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    out = out or JobOutput.create(spark, "delete_users")
+    users, outcomes = us.delete_users(
+        _t(spark, data_dir, "app_users"), _t(spark, data_dir, "tenant_grants"), _t(spark, data_dir, "admin_requests")
+    )
+    write_table(outcomes, out.path("outcomes"))
+    write_table(users, out.path("app_users"))
+    return read_back(spark, out.path("app_users"), USERS).select(
+        "user_id", "email", "first_name", "last_name", "role_id", "is_active"
+    )
+
+
+def grant_access(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    out = out or JobOutput.create(spark, "grant_access")
+    grants, outcomes = us.grant_access(
+        _t(spark, data_dir, "tenant_grants"),
+        _t(spark, data_dir, "app_users"),
+        _t(spark, data_dir, "tenants"),
+        _t(spark, data_dir, "admin_requests"),
+    )
+    write_table(outcomes, out.path("outcomes"))
+    write_table(grants, out.path("tenant_grants"))
+    return read_back(spark, out.path("tenant_grants"), GRANTS)
+
+
+def revoke_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    return us.revoke_access(
+        _t(spark, data_dir, "tenant_grants"),
+        _t(spark, data_dir, "app_users"),
+        _t(spark, data_dir, "tenants"),
+        _t(spark, data_dir, "admin_requests"),
+    )
+
+
+def record_logins(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Last login per user; writes ``app_users`` with the new values."""
+    out = out or JobOutput.create(spark, "record_logins")
+    users = _t(spark, data_dir, "app_users")
+    result = us.record_logins(users, _t(spark, data_dir, "access_roles"), _t(spark, data_dir, "login_events"))
+    write_table(result, out.path("logins"))
+    result = spark.read.parquet(out.path("logins"))
+    updated = users.drop("last_login").join(result.select("user_id", "last_login"), "user_id", "left")
+    write_table(updated.select(*USERS.fieldNames()), out.path("app_users"))
+    return result
+
+
+# --- data quality -------------------------------------------------------------
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = [
+        "tenants",
+        "access_roles",
+        "app_users",
+        "tenant_grants",
+        "entry_comments",
+        "ledger_lines",
+        "comment_replica",
+    ]
+    return qa.constraint_violations({n: _t(spark, data_dir, n) for n in names})
