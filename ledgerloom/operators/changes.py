@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import is_blank
 from ledgerloom.operators.joins import bounded_broadcast
+from ledgerloom.operators.tasks import ship_by_value
+
+ship_by_value(__name__)
 
 OPS = ("add", "revise", "delete")
 REVISION_AUTHOR = "User"
