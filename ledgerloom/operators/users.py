@@ -172,18 +172,23 @@ def revoke_access(grants: DataFrame, users: DataFrame, tenants: DataFrame, reque
     return grants.join(pairs, ["user_id", "client_id"], "left_anti")
 
 
-def record_logins(users: DataFrame, roles: DataFrame, logins: DataFrame) -> DataFrame:
+def record_logins(
+    users: DataFrame, roles: DataFrame, logins: DataFrame | None = None, *, per_email: DataFrame | None = None
+) -> DataFrame:
     """Latest successful login and login count per user.
 
     Logins count for active users that have a known role, matched by exact
     email.  Logins are reduced per email before the join, so a user with
-    very many logins costs one row in the join.
+    very many logins costs one row in the join.  ``per_email`` (columns
+    ``email``, ``_latest``, ``_n``) replaces ``logins`` when the reduction
+    was done elsewhere, e.g. by a stream.
     """
-    per_email = (
-        logins.filter(F.col("outcome") == "success")
-        .groupBy("email")
-        .agg(F.max("ts").alias("_latest"), F.count(F.lit(1)).alias("_n"))
-    )
+    if per_email is None:
+        per_email = (
+            logins.filter(F.col("outcome") == "success")
+            .groupBy("email")
+            .agg(F.max("ts").alias("_latest"), F.count(F.lit(1)).alias("_n"))
+        )
     counted = (
         users_with_roles(users, roles)
         .filter(F.col("is_active") == F.lit(True))

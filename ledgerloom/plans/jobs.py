@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.months import filter_month, month_start
+from ledgerloom.operators import admin_log as al
 from ledgerloom.operators import changes as ch
 from ledgerloom.operators import comments as cm
 from ledgerloom.operators import ledger as lg
 from ledgerloom.operators import quality as qa
+from ledgerloom.operators import registry as rg
 from ledgerloom.operators import replication as rep
 from ledgerloom.operators import statement as st
 from ledgerloom.operators import tenants as tn
@@ -36,6 +38,10 @@ from ledgerloom.plans import sync as sy
 from ledgerloom.schemas import COMMENTS, GRANTS, LEDGER, REPLICA, REPORT_COLUMNS, TENANTS, USERS
 from ledgerloom.sources.sinks import JobOutput, read_back, write_table
 from ledgerloom.sources.tables import read_table
+from ledgerloom.streaming import comment_sync as cs
+from ledgerloom.streaming import latest_comments as lc
+from ledgerloom.streaming import logins as lg_stream
+from ledgerloom.streaming.sources import stream_table
 
 # Month reported when a caller names none.
 DEFAULT_MONTH = "2024-03"
@@ -567,3 +573,83 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "comment_replica",
     ]
     return qa.constraint_violations({n: _t(spark, data_dir, n) for n in names})
+
+
+# --- streams --------------------------------------------------------------------
+
+
+def stream_latest_comments(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Run the latest-comment stream once over the comment log and return its result."""
+    out = out or JobOutput.create(spark, "stream_latest_comments")
+    versions = stream_table(spark, data_dir, "entry_comments", max_files_per_trigger=1)
+    query = lc.start_latest_comments(versions, out.path("updates"), out.path("checkpoint"))
+    query.awaitTermination()
+    return lc.current_latest(spark, out.path("updates"))
+
+
+def stream_login_last_seen(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Run the last-login stream once over the login log and return per-user results."""
+    out = out or JobOutput.create(spark, "stream_login_last_seen")
+    events = stream_table(spark, data_dir, "login_events", max_files_per_trigger=1)
+    query = lg_stream.start_login_tracker(events, out.path("updates"), out.path("checkpoint"))
+    query.awaitTermination()
+    return lg_stream.last_seen(
+        spark, _t(spark, data_dir, "app_users"), _t(spark, data_dir, "access_roles"), out.path("updates")
+    )
+
+
+def stream_comment_sync(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Run the comment sync stream once over the feed; return the final log."""
+    out = out or JobOutput.create(spark, "stream_comment_sync")
+    state = cs.SyncState(root=out.path("state"), replica=out.path("replica"))
+    write_table(_t(spark, data_dir, "comment_replica"), state.replica, partition_by=["client_id"])
+    cs.initialise(spark, state, _t(spark, data_dir, "entry_comments"))
+    feed = stream_table(spark, data_dir, "comment_feed", max_files_per_trigger=1)
+    query = cs.start_comment_sync(spark, feed, _t(spark, data_dir, "tenants"), state)
+    query.awaitTermination()
+    return cs.current_log(spark, state)
+
+
+# --- sequential registry replays -----------------------------------------------------
+
+
+def _replay_tenants(spark: SparkSession, data_dir: str, action: str, out: JobOutput | None) -> DataFrame:
+    out = out or JobOutput.create(spark, action + "s")
+    tenants, outcomes, _ = rg.replay_registry(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "admin_requests"), actions=[action]
+    )
+    write_table(outcomes, out.path("outcomes"))
+    write_table(tenants, out.path("tenants"))
+    return read_back(spark, out.path("tenants"), TENANTS)
+
+
+def update_clients(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Tenant updates by id, one by one; writes outcomes and the new registry."""
+    return _replay_tenants(spark, data_dir, "update_client", out)
+
+
+def rename_clients(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Case-insensitive renames, one by one; writes outcomes and the new registry."""
+    return _replay_tenants(spark, data_dir, "rename_client", out)
+
+
+def upsert_clients(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Insert-or-update by exact name, one by one; writes outcomes and the new registry."""
+    return _replay_tenants(spark, data_dir, "upsert_client", out)
+
+
+def apply_admin_requests(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Replay the whole administrative log; writes the three tables, returns outcomes."""
+    out = out or JobOutput.create(spark, "apply_admin_requests")
+    result = al.replay_admin_log(
+        _t(spark, data_dir, "tenants"),
+        _t(spark, data_dir, "access_roles"),
+        _t(spark, data_dir, "app_users"),
+        _t(spark, data_dir, "tenant_grants"),
+        _t(spark, data_dir, "admin_requests"),
+    )
+    write_table(result.tenants, out.path("tenants"))
+    write_table(result.users, out.path("app_users"))
+    write_table(result.grants, out.path("tenant_grants"))
+    write_table(result.outcomes, out.path("outcomes"))
+    return spark.read.parquet(out.path("outcomes"))

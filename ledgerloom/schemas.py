@@ -156,3 +156,20 @@ REPORT_COLUMNS = [
     "comment_date",
     "txn_date",
 ]
+
+_SIMPLE_TYPES = {
+    "string": StringType(),
+    "timestamp": TimestampType(),
+    "date": DateType(),
+    "bigint": LongType(),
+    "boolean": BooleanType(),
+}
+
+
+def simple_schema(ddl: str) -> StructType:
+    """``"a string, b bigint"`` -> StructType, without a running session."""
+    fields = []
+    for part in ddl.split(","):
+        name, dtype = part.split()
+        fields.append((name, _SIMPLE_TYPES[dtype]))
+    return _schema(*fields)

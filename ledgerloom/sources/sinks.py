@@ -36,6 +36,15 @@ def work_root(spark: SparkSession) -> str:
     return local_dir
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below :func:`work_root`."""
+    root = work_root(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root}/ledgerloom/checkpoints")
+    return root
+
+
 @dataclass(frozen=True)
 class JobOutput:
     """A folder owned by one run of one job: ``<root>/ledgerloom/<job>/<run>``."""
