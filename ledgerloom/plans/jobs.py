@@ -373,7 +373,7 @@ def apply_comment_changes(spark: SparkSession, data_dir: str, out: JobOutput | N
     write_table(ch.rejected_changes(validated), out.path("quarantine"))
     write_table(ch.change_outcomes(comments, validated), out.path("outcomes"))
     log = ch.apply_changes(comments, validated)
-    write_table(log, out.path("log"), partition_by=["client_id"])
+    write_table(log, out.path("log"))
     return read_back(spark, out.path("log"), COMMENTS).select(*ch.LOG_COLUMNS)
 
 
@@ -398,7 +398,7 @@ def latest_comments_view(spark: SparkSession, data_dir: str, out: JobOutput | No
     """The replica's latest view, written beside a copy of the replica and named."""
     out = out or JobOutput.create(spark, "latest_comments_view")
     view = cm.latest_comments_view(_t(spark, data_dir, "comment_replica"))
-    write_table(view, out.path("replica_latest_comments"), partition_by=["client_id"])
+    write_table(view, out.path("replica_latest_comments"))
     stored = read_back(spark, out.path("replica_latest_comments"), REPLICA)
     stored.createOrReplaceTempView(sy.LATEST_VIEW)
     return stored

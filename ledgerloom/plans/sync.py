@@ -56,7 +56,7 @@ def sync_comments(
     """
     source = registered(comments, tenants)
     staging = work.path("staged")
-    write_table(_replica_rows(source), staging, partition_by=["client_id"])
+    write_table(_replica_rows(source), staging)
     staged = read_back(spark, staging, REPLICA)
 
     source_counts = source.groupBy("client_id").agg(F.count(F.lit(1)).alias("source_rows"))
@@ -76,14 +76,14 @@ def sync_comments(
         current = read_back(spark, target, REPLICA)
         unregistered = current.join(tenants.select("client_id"), "client_id", "left_anti")
         full = work.path("full")
-        write_table(unregistered.unionByName(staged), full, partition_by=["client_id"])
+        write_table(unregistered.unionByName(staged), full)
         write_table(read_back(spark, full, REPLICA), target, partition_by=["client_id"])
     else:
         replace_partitions(staged, target, ["client_id"])
 
     published = read_back(spark, target, REPLICA)
     latest_path = f"{target.rstrip('/')}_{LATEST_VIEW}"
-    write_table(latest_comments_view(published), latest_path, partition_by=["client_id"])
+    write_table(latest_comments_view(published), latest_path)
     latest = read_back(spark, latest_path, REPLICA)
     latest.createOrReplaceTempView(LATEST_VIEW)
     return SyncResult(target=published, latest=latest, audit=audit)

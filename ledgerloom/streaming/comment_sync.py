@@ -113,7 +113,7 @@ def _publish(spark: SparkSession, state: SyncState, touched: DataFrame, batch_id
         return
     staged = f"{state.staging}/batch_id={batch_id}"
     kept = read_back(spark, state.replica, REPLICA).join(touched, "client_id", "left_anti")
-    write_table(kept.unionByName(fresh), staged, partition_by=["client_id"])
+    write_table(kept.unionByName(fresh), staged)
     write_table(read_back(spark, staged, REPLICA), state.replica, partition_by=["client_id"])
 
 
