@@ -130,7 +130,7 @@ def apply_changes(comments: DataFrame, validated: DataFrame) -> DataFrame:
     kept_new = appended.filter(F.col("_last_delete").isNull() | (F.col("_pos") > F.col("_last_delete"))).select(
         *LOG_COLUMNS
     )
-    return kept_stored.unionByName(kept_new)
+    return kept_stored.select(*LOG_COLUMNS).unionByName(kept_new)
 
 
 def change_outcomes(comments: DataFrame, validated: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def latest_comments_view(replica: DataFrame) -> DataFrame:
 
 def comments_for_entries(comments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Versions whose ``(client_id, entry_id)`` equals that of some ledger row."""
-    return comments.join(ledger.select(*ENTRY_KEYS), ENTRY_KEYS, "left_semi")
+    return comments.join(ledger.select(*ENTRY_KEYS), ENTRY_KEYS, "left_semi").select(*comments.columns)
 
 
 def recent_comments(comments: DataFrame, k: int = 10) -> DataFrame:
