@@ -177,6 +177,32 @@ def change_outcomes(comments: DataFrame, validated: DataFrame) -> DataFrame:
     )
 
 
+def _single_op(batch: DataFrame, op: str) -> DataFrame:
+    return batch.withColumn("op", F.lit(op))
+
+
+def append_comments(comments: DataFrame, batch: DataFrame, tenants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a version per request (entry, text and author required).
+
+    ``batch`` has the feed's columns; ``op`` is ignored.  Returns (log after,
+    outcome per request).
+    """
+    validated = validate_changes(_single_op(batch, "add"), tenants)
+    return apply_changes(comments, validated), change_outcomes(comments, validated)
+
+
+def revise_comments(comments: DataFrame, batch: DataFrame, tenants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append a revision per request: ``created`` when the entry had no version, else ``revised``."""
+    validated = validate_changes(_single_op(batch, "revise"), tenants)
+    return apply_changes(comments, validated), change_outcomes(comments, validated)
+
+
+def delete_comments(comments: DataFrame, batch: DataFrame, tenants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Remove every version of each requested entry; ``deleted`` with a count, or ``not_found``."""
+    validated = validate_changes(_single_op(batch, "delete"), tenants)
+    return apply_changes(comments, validated), change_outcomes(comments, validated)
+
+
 def rejected_changes(validated: DataFrame) -> DataFrame:
     """Quarantine: the distinct changes that were refused, with their reason."""
     return validated.filter(F.col("reject_reason").isNotNull()).drop("op_norm", "matches")

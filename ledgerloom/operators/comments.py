@@ -109,3 +109,21 @@ def orphan_comments(comments: DataFrame, ledger: DataFrame) -> DataFrame:
         .join(loose.withColumn("near_match", F.lit(True)), ["client_id", "_loose"], "left")
         .select("comment_id", "client_id", "entry_id", F.coalesce("near_match", F.lit(False)).alias("near_match"))
     )
+
+
+def comment_activity(comments: DataFrame) -> DataFrame:
+    """Review activity per tenant and month of the version's last change.
+
+    The month is that of ``updated_at``, else ``created_at``; versions with
+    neither are left out.  Counts versions, distinct entries and authors.
+    """
+    when = F.coalesce("updated_at", "created_at")
+    return (
+        comments.filter(when.isNotNull())
+        .groupBy("client_id", F.trunc(F.to_date(when), "month").alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.countDistinct("entry_id").alias("entries"),
+            F.countDistinct("created_by").alias("authors"),
+        )
+    )

@@ -19,23 +19,39 @@ LINE_KEYS = ["client_id", "parent_account", "sub_account", "child_account"]
 COMMENT_COLUMNS = ["comment_id", "comment_text", "comment_by", "comment_date"]
 
 
+def coerce_date(col: str | Column) -> Column:
+    """A date from a DATE, a ``yyyy-MM-dd`` text or a JSON ``{"value": ...}`` wrapper.
+
+    Unreadable values give NULL (ANSI-safe ``try_to_date``).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    text = c.cast("string")
+    wrapped = F.get_json_object(text, "$.value")
+    return F.try_to_date(F.substring(F.coalesce(wrapped, text), 1, 10), "yyyy-MM-dd")
+
+
 def normalize_lines(ledger: DataFrame) -> DataFrame:
     """Coerce raw rows to the report's line shape.
 
     Missing entry id, ordering id and parent become ``''``; an empty sub or
     child account becomes NULL; missing amounts become 0.00.  Nothing is
-    trimmed or re-cased, so applying it twice changes nothing.
+    trimmed or re-cased, so applying it twice changes nothing.  Report lines
+    that carry comment fields get ``''`` there turned into NULL as well, and a
+    date stored as text or as a JSON ``{"value": ...}`` wrapper becomes a DATE.
     """
+    extra = [empty_to_null(c).alias(c) for c in ("comment_text", "comment_by") if c in ledger.columns]
+    date = F.col("txn_date") if dict(ledger.dtypes).get("txn_date") == "date" else coerce_date("txn_date")
     return ledger.select(
         "client_id",
         F.coalesce("entry_id", F.lit("")).alias("entry_id"),
         F.coalesce("ordering_id", F.lit("")).alias("ordering_id"),
-        "txn_date",
+        date.alias("txn_date"),
         F.coalesce("parent_account", F.lit("")).alias("parent_account"),
         empty_to_null("sub_account").alias("sub_account"),
         empty_to_null("child_account").alias("child_account"),
-        F.coalesce("actual", F.lit(0).cast(MONEY)).cast(MONEY).alias("actual"),
-        F.coalesce("budget_amount", F.lit(0).cast(MONEY)).cast(MONEY).alias("budget_amount"),
+        F.coalesce(F.col("actual").try_cast(MONEY), F.lit(0).cast(MONEY)).alias("actual"),
+        F.coalesce(F.col("budget_amount").try_cast(MONEY), F.lit(0).cast(MONEY)).alias("budget_amount"),
+        *extra,
     )
 
 

@@ -23,6 +23,13 @@ def requests_for(requests: DataFrame, action: str) -> DataFrame:
 
 
 def list_tenants(tenants: DataFrame, active_only: bool = False) -> DataFrame:
+    """The registry; with ``active_only`` only status exactly ``active``.
+
+    A registry without a ``status`` column lists every tenant with a NULL
+    status, and ``active_only`` then keeps none.
+    """
+    if "status" not in tenants.columns:
+        tenants = tenants.withColumn("status", F.lit(None).cast("string"))
     df = tenants.filter(F.col("status") == "active") if active_only else tenants
     return df.select("client_id", "client_name", "dataset", "comments_table_name", "status")
 
@@ -90,6 +97,16 @@ def register_clients(tenants: DataFrame, requests: DataFrame) -> tuple[DataFrame
     return tenants.select(*TENANT_COLUMNS).unionByName(added), outcomes
 
 
+def insert_missing(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Idempotent load: add batch rows whose key is not in ``table`` yet.
+
+    The batch is de-duplicated on the key first (any one of equal-key rows is
+    kept), so running the load again on its own output adds nothing.
+    """
+    fresh = batch.dropDuplicates(key).join(table.select(*key).distinct(), key, "left_anti")
+    return table.unionByName(fresh.select(*table.columns))
+
+
 def insert_missing_tenants(tenants: DataFrame, requests: DataFrame) -> DataFrame:
     """Idempotent load: register what is free and skip the rest silently."""
     new_tenants, _ = register_clients(tenants, requests)

@@ -653,3 +653,22 @@ def apply_admin_requests(spark: SparkSession, data_dir: str, out: JobOutput | No
     write_table(result.grants, out.path("tenant_grants"))
     write_table(result.outcomes, out.path("outcomes"))
     return spark.read.parquet(out.path("outcomes"))
+
+
+# --- further reports ------------------------------------------------------------------
+
+
+def top_variances(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, k: int = 10) -> DataFrame:
+    """The month's report lines with the largest absolute variance, per tenant."""
+    report, _ = _report(spark, data_dir, month)
+    return rp.top_variances(report, k)
+
+
+def ytd_category_totals(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Month and year-to-date sums per registered tenant and category."""
+    return rp.ytd_category_totals(_t(spark, data_dir, "ledger_lines"), _t(spark, data_dir, "tenants"), month)
+
+
+def comment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment versions, entries and authors per tenant and month."""
+    return cm.comment_activity(_t(spark, data_dir, "entry_comments"))

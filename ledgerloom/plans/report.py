@@ -9,6 +9,7 @@ and finally a per-tenant ranking window over the (few) account lines.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -314,3 +315,56 @@ def user_report(
     return access.select("user_id", "client_id").join(report, "client_id", "inner").select(
         "user_id", *REPORT_COLUMNS
     )
+
+
+def top_variances(report: DataFrame, k: int = 10) -> DataFrame:
+    """Per tenant, the ``k`` report lines with the largest absolute variance.
+
+    Ties go to the lower ``line_no``.  A ranking window with a limit: Spark
+    keeps the top ``k`` per tenant in each task before the shuffle.
+    """
+    if k < 1:
+        raise ValueError("k must be a positive integer")
+    lines = with_variance(report)
+    order = Window.partitionBy("client_id").orderBy(F.abs("variance").desc(), F.col("line_no"))
+    return (
+        lines.withColumn("rank_no", F.row_number().over(order))
+        .filter(F.col("rank_no") <= k)
+        .select(
+            "client_id",
+            "rank_no",
+            "line_no",
+            "parent_account",
+            "sub_account",
+            "child_account",
+            "actual",
+            "budget_amount",
+            "variance",
+            "variance_pct",
+        )
+    )
+
+
+def ytd_category_totals(ledger: DataFrame, tenants: DataFrame, month: str) -> DataFrame:
+    """Per registered tenant and category: the month's and the year-to-date sums.
+
+    The year runs from 1 January to the end of ``month`` (which must name a
+    calendar month); both ranges reach the scan as one date range.
+    """
+    spec = parse_month(month, strict=True)
+    if spec.year is None:
+        raise ValueError(f"month {month!r} names no calendar month")
+    year_start = dt.date(spec.year, 1, 1)
+    rows = registered(ledger, tenants).filter(
+        (F.col("txn_date") >= F.lit(year_start)) & (F.col("txn_date") < F.lit(spec.next_first_day))
+    )
+    in_month = F.col("txn_date") >= F.lit(spec.first_day)
+    zero = F.lit(0).cast("decimal(18,2)")
+    actual, budget = F.coalesce("actual", zero), F.coalesce("budget_amount", zero)
+    sums = rows.groupBy("client_id", "parent_account").agg(
+        F.sum(F.when(in_month, actual).otherwise(zero)).cast(SUM_MONEY).alias("month_actual"),
+        F.sum(F.when(in_month, budget).otherwise(zero)).cast(SUM_MONEY).alias("month_budget"),
+        F.sum(actual).cast(SUM_MONEY).alias("ytd_actual"),
+        F.sum(budget).cast(SUM_MONEY).alias("ytd_budget"),
+    )
+    return sums.withColumn("ytd_variance", (F.col("ytd_actual") - F.col("ytd_budget")).cast(SUM_MONEY))

@@ -81,3 +81,36 @@ def test_preview_counts_code_points(spark):
     df = spark.createDataFrame([("x" * 30,), ("x" * 31,), ("  \n",), ("😀" * 31,)], "t string")
     got = [r.p for r in df.select(preview("t", 30).alias("p")).collect()]
     assert got == ["x" * 30, "x" * 30 + "...", "  \n", "😀" * 30 + "..."]
+
+
+def test_normalize_unifies_date_shapes_and_amounts(spark):
+    from ledgerloom.operators.ledger import normalize_lines
+
+    # Made-up raw lines: dates as text or a JSON wrapper, amounts as text.
+    raw = spark.createDataFrame(
+        [("c", None, "1", '{"value": "2024-03-05"}', "P", "", "x", "12.5", None, ""),
+         ("c", "e", None, "2024-03-06", None, "s", "", "abc", "7", "hi"),
+         ("c", "e", "2", "not a date", "P", None, None, None, None, None)],
+        "client_id string, entry_id string, ordering_id string, txn_date string, parent_account string, "
+        "sub_account string, child_account string, actual string, budget_amount string, comment_text string",
+    )
+    got = [tuple(r) for r in normalize_lines(raw).collect()]
+    import datetime as dt
+    from decimal import Decimal
+
+    assert got == [
+        ("c", "", "1", dt.date(2024, 3, 5), "P", None, "x", Decimal("12.50"), Decimal("0.00"), None),
+        ("c", "e", "", dt.date(2024, 3, 6), "", "s", None, Decimal("0.00"), Decimal("7.00"), "hi"),
+        ("c", "e", "2", None, "P", None, None, Decimal("0.00"), Decimal("0.00"), None),
+    ]
+
+
+def test_insert_missing_is_idempotent(spark):
+    from ledgerloom.operators.tenants import insert_missing
+
+    table = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    batch = spark.createDataFrame([("b", 9), ("c", 3), ("c", 3)], "k string, v int")
+    once = insert_missing(table, batch, ["k"])
+    twice = insert_missing(once, batch, ["k"])
+    assert sorted(map(tuple, once.collect())) == [("a", 1), ("b", 2), ("c", 3)]
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
