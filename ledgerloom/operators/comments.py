@@ -54,8 +54,8 @@ def latest_comments_view(replica: DataFrame) -> DataFrame:
     often as they are stored.
     """
     dated = replica.filter(F.col("entry_id").isNotNull() & F.col("updated_at").isNotNull())
-    newest = F.max("updated_at").over(Window.partitionBy(*ENTRY_KEYS))
-    return dated.withColumn("_newest", newest).filter(F.col("updated_at") == F.col("_newest")).drop("_newest")
+    newest = dated.groupBy(*ENTRY_KEYS).agg(F.max("updated_at").alias("updated_at"))
+    return dated.join(newest, [*ENTRY_KEYS, "updated_at"], "left_semi")
 
 
 def comments_for_entries(comments: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -159,6 +159,24 @@ def attach_latest_comments(ledger: DataFrame, latest: DataFrame | None) -> DataF
 
 
 def line_comments(ledger: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per line, the latest comment among its entries (NULLs when none)."""
-    rows = attach_latest_comments(with_line_keys(ledger), latest)
-    return rows.groupBy(*LINE_KEYS).agg(*comment_aggs())
+    """Per line, the latest comment among its entries (NULLs when none).
+
+    Only rows whose entry has a comment take part in the (sort-based)
+    comment aggregate: an inner join keeps them, and the result is joined
+    onto the distinct lines, which a hash aggregate finds cheaply.
+    """
+    rows = with_line_keys(ledger)
+    right = latest.select(
+        "client_id",
+        "entry_id",
+        "comment_id",
+        "comment_text",
+        F.col("created_by").alias("comment_by"),
+        F.col("created_at").alias("comment_date"),
+    )
+    commented = rows.join(right, ["client_id", "entry_id"], "inner").groupBy(*LINE_KEYS).agg(*comment_aggs())
+    lines = rows.select(*LINE_KEYS).distinct()
+    same_line = [lines[k].eqNullSafe(commented[k]) for k in LINE_KEYS]
+    return lines.join(commented, same_line, "left").select(
+        *[lines[k] for k in LINE_KEYS], *[commented[c] for c in COMMENT_COLUMNS]
+    )

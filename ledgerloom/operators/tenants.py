@@ -10,7 +10,7 @@ table name can be decided per derived table name without a sequential loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import derived_table_name, display_name, usable
@@ -76,11 +76,12 @@ def register_clients(tenants: DataFrame, requests: DataFrame) -> tuple[DataFrame
     )
     valid = usable("client_name") & usable("dataset")
     free = F.col("_name_taken").isNull() & F.col("_tname_taken").isNull()
-    first = Window.partitionBy("_tname", F.when(valid & free, 1)).orderBy("ts", "request_id")
-    reqs = reqs.withColumn("_rank", F.row_number().over(first))
+    reqs = reqs.withColumn("_pos", F.struct("ts", "request_id"))
+    firsts = reqs.filter(valid & free).groupBy("_tname").agg(F.min("_pos").alias("_first"))
+    reqs = reqs.join(firsts, "_tname", "left")
     outcome = (
         F.when(~valid, "missing_field")
-        .when(free & (F.col("_rank") == 1), "created")
+        .when(free & (F.col("_pos") == F.col("_first")), "created")
         .otherwise("duplicate")
     )
     reqs = reqs.withColumn("outcome", outcome)

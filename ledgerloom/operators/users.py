@@ -8,7 +8,7 @@ groups that Spark processes in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import usable
@@ -43,11 +43,12 @@ def create_users(users: DataFrame, roles: DataFrame, requests: DataFrame) -> tup
     existing = users.select("email").distinct().withColumn("_exists", F.lit(True))
     reqs = reqs.join(existing, "email", "left")
     valid = usable("email")
-    order = Window.partitionBy("email", F.when(valid, 1)).orderBy("ts", "request_id")
-    reqs = reqs.withColumn("_rank", F.row_number().over(order))
+    reqs = reqs.withColumn("_pos", F.struct("ts", "request_id"))
+    firsts = reqs.filter(valid).groupBy("email").agg(F.min("_pos").alias("_first"))
+    reqs = reqs.join(firsts, "email", "left")
     outcome = (
         F.when(~valid, "missing_field")
-        .when(F.col("_exists").isNull() & (F.col("_rank") == 1), "created")
+        .when(F.col("_exists").isNull() & (F.col("_pos") == F.col("_first")), "created")
         .otherwise("duplicate_email")
     )
     reqs = reqs.withColumn("outcome", outcome)
@@ -123,15 +124,15 @@ def delete_users(users: DataFrame, grants: DataFrame, requests: DataFrame) -> tu
     targets = users.select("user_id", "email").join(holders, "user_id", "left")
     removable = targets.filter(F.col("_has_grants").isNull()).select("email").distinct()
     kept = users.join(reqs.select("email").distinct().join(removable, "email", "left_semi"), "email", "left_anti")
-    first = Window.partitionBy("email").orderBy("ts", "request_id")
-    status = (
-        reqs.join(targets.groupBy("email").agg(F.max("_has_grants").alias("_g"), F.count(F.lit(1)).alias("_n")), "email", "left")
-        .withColumn("_rank", F.row_number().over(first))
-    )
+    reqs = reqs.withColumn("_pos", F.struct("ts", "request_id"))
+    firsts = reqs.groupBy("email").agg(F.min("_pos").alias("_first"))
+    status = reqs.join(
+        targets.groupBy("email").agg(F.max("_has_grants").alias("_g"), F.count(F.lit(1)).alias("_n")), "email", "left"
+    ).join(firsts, "email", "left")
     outcome = (
         F.when(F.col("_n").isNull(), "not_found")
         .when(F.col("_g"), "has_grants")
-        .when(F.col("_rank") == 1, "deleted")
+        .when(F.col("_pos") == F.col("_first"), "deleted")
         .otherwise("not_found")
     )
     return kept, status.select("request_id", "email", outcome.alias("outcome"))
@@ -154,11 +155,12 @@ def grant_access(
     existing = grants.select("user_id", "client_id").distinct().withColumn("_exists", F.lit(True))
     reqs = reqs.join(existing, ["user_id", "client_id"], "left")
     known = F.col("user_id").isNotNull() & F.col("client_id").isNotNull()
-    order = Window.partitionBy("user_id", "client_id").orderBy("ts", "request_id")
-    reqs = reqs.withColumn("_rank", F.when(known, F.row_number().over(order)))
+    reqs = reqs.withColumn("_pos", F.struct("ts", "request_id"))
+    firsts = reqs.filter(known).groupBy("user_id", "client_id").agg(F.min("_pos").alias("_first"))
+    reqs = reqs.join(firsts, ["user_id", "client_id"], "left")
     outcome = (
         F.when(~known, "unknown")
-        .when(F.col("_exists").isNull() & (F.col("_rank") == 1), "granted")
+        .when(F.col("_exists").isNull() & (F.col("_pos") == F.col("_first")), "granted")
         .otherwise("duplicate")
     )
     reqs = reqs.withColumn("outcome", outcome)
