@@ -14,7 +14,8 @@ outcomes need running counts in event order, which is a window per entry.
 
 from __future__ import annotations
 
-import numpy as np
+import bisect
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -211,44 +212,44 @@ def rejected_changes(validated: DataFrame) -> DataFrame:
 _LATE_SCHEMA = "change_id string, entry_id string, newer_count bigint, lag_seconds bigint"
 
 
-def _count_overtaken(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each change of one entry: how many earlier arrivals carry a newer time.
+def _overtaken(batches):
+    """Count, per change, earlier arrivals of the same entry with a newer time.
 
-    Arrival order is (arrived_at, change_id).  A Fenwick tree over the ranks
-    of the event times counts, in O(n log n), the earlier arrivals whose time
-    is strictly greater.
+    Rows arrive sorted by (entry, arrival order), in Arrow batches.  For the
+    current entry a sorted list of the event times seen so far answers each
+    count by binary search; the list is reset when the entry changes, so
+    memory holds one entry's times, never whole rows or other entries.
     """
-    pdf = pdf.sort_values(["arrived_us", "change_id"], kind="mergesort").reset_index(drop=True)
-    ts = pdf["ts_us"].to_numpy()
-    ranks = np.searchsorted(np.unique(ts), ts) + 1
-    size = int(ranks.max()) if len(ranks) else 0
-    tree = np.zeros(size + 1, dtype=np.int64)
-    counts = np.zeros(len(pdf), dtype=np.int64)
-    seen = 0
-    for i, r in enumerate(ranks):
-        le, j = 0, int(r)
-        while j > 0:
-            le += tree[j]
-            j -= j & -j
-        counts[i] = seen - le
-        j = int(r)
-        while j <= size:
-            tree[j] += 1
-            j += j & -j
-        seen += 1
-    lag = np.floor_divide(pdf["arrived_us"].to_numpy() - ts, 1_000_000)
-    out = pd.DataFrame(
-        {"change_id": pdf["change_id"], "entry_id": pdf["entry_id"], "newer_count": counts, "lag_seconds": lag}
-    )
-    return out[out["newer_count"] > 0]
+    key, seen = None, []
+    for pdf in batches:
+        out_id, out_entry, out_n, out_lag = [], [], [], []
+        rows = zip(pdf["_tenant_key"], pdf["entry_id"], pdf["change_id"], pdf["ts_us"], pdf["arrived_us"])
+        for tenant, entry, change, ts, arrived in rows:
+            if (tenant, entry) != key:
+                key, seen = (tenant, entry), []
+            newer = len(seen) - bisect.bisect_right(seen, ts)
+            bisect.insort(seen, ts)
+            if newer:
+                out_id.append(change)
+                out_entry.append(entry)
+                out_n.append(newer)
+                out_lag.append((arrived - ts) // 1_000_000)
+        if not out_id:
+            continue
+        yield pd.DataFrame(
+            {"change_id": out_id, "entry_id": out_entry, "newer_count": out_n, "lag_seconds": out_lag},
+            columns=["change_id", "entry_id", "newer_count", "lag_seconds"],
+        ).astype({"newer_count": "int64", "lag_seconds": "int64"})
 
 
 def feed_late_changes(feed: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change of the same entry.
 
-    An entry is (lower-cased tenant name, entry id).  Counting is done per
-    entry with a sort and a Fenwick tree, never by pairing changes.
+    An entry is (lower-cased tenant name, entry id).  Rows are hash
+    partitioned by entry and sorted by arrival inside each partition; one
+    pass per partition counts the overtaking changes, never pairing them.
     """
+    keys = ["_tenant_key", "entry_id"]
     df = (
         distinct_changes(feed)
         .filter(F.col("client_name").isNotNull() & F.col("entry_id").isNotNull())
@@ -260,4 +261,5 @@ def feed_late_changes(feed: DataFrame) -> DataFrame:
             F.unix_micros("arrived_at").alias("arrived_us"),
         )
     )
-    return df.groupBy("_tenant_key", "entry_id").applyInPandas(_count_overtaken, _LATE_SCHEMA)
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, "arrived_us", "change_id")
+    return ordered.mapInPandas(_overtaken, _LATE_SCHEMA)

@@ -111,3 +111,26 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     assert quarantined == 5
     replica_c1 = spark.read.parquet(state.replica).filter(F.col("client_id") == "c1").count()
     assert replica_c1 == len(batch)
+
+
+def test_late_changes_count_overtakers(spark):
+    def at(minute):
+        return dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+
+    # Made-up feed of one entry (typed in two cases) and one other entry.
+    rows = [
+        ("a", "add", "Acme Corp", "e1", "x", "u", at(10), at(10)),
+        ("b", "revise", "ACME CORP", "e1", "y", "u", at(30), at(11)),
+        ("c", "revise", "acme corp", "e1", "z", "u", at(20), at(12)),
+        ("d", "revise", "Acme Corp", "e1", "w", "u", at(5), at(40)),
+        ("c", "revise", "acme corp", "e1", "z", "u", at(20), at(12)),
+        ("f", "revise", "Acme Corp", "e1", "v", "u", at(25), at(12)),
+        ("g", "add", "Acme Corp", "e2", "x", "u", at(1), at(50)),
+        ("h", "add", None, "e1", "x", "u", at(0), at(60)),
+    ]
+    late = {r.change_id: (r.entry_id, r.newer_count, r.lag_seconds)
+            for r in ch.feed_late_changes(spark.createDataFrame(rows, COMMENT_FEED)).collect()}
+    # c: b arrived earlier with a newer time.  f arrives at the same time as c
+    # but after it by change id; of the earlier arrivals only b is newer.
+    # d: a, b, c and f all arrived earlier with newer times.
+    assert late == {"c": ("e1", 1, -480), "f": ("e1", 1, -780), "d": ("e1", 4, 2100)}
