@@ -35,7 +35,7 @@ from ledgerloom.operators.access import (
 from ledgerloom.operators.joins import registered
 from ledgerloom.plans import report as rp
 from ledgerloom.plans import sync as sy
-from ledgerloom.schemas import COMMENTS, GRANTS, LEDGER, REPLICA, REPORT_COLUMNS, TENANTS, USERS
+from ledgerloom.schemas import COMMENTS, GRANTS, LEDGER, REPLICA, REPORT_COLUMNS, TENANTS, USERS, simple_schema
 from ledgerloom.sources.sinks import JobOutput, read_back, write_table
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import comment_sync as cs
@@ -260,11 +260,9 @@ def report_documents(
     report, tenants = _report(spark, data_dir, month)
     docs = rp.report_documents(report, tenants)
     out = out or JobOutput.create(spark, "report_documents")
-    docs.write.mode("overwrite").partitionBy("client_id").text(out.path("documents"))
-    stored = spark.read.schema("doc string, client_id string").text(out.path("documents"))
-    return stored.select("client_id", F.col("value").alias("doc")) if "value" in stored.columns else stored.select(
-        "client_id", "doc"
-    )
+    write_table(docs, out.path("documents"), partition_by=["client_id"], fmt="text")
+    stored = read_back(spark, out.path("documents"), simple_schema("value string, client_id string"), fmt="text")
+    return stored.select("client_id", F.col("value").alias("doc"))
 
 
 def monthly_account_history(
