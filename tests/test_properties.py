@@ -88,7 +88,10 @@ def test_stream_latest_equals_batch_after_restart(spark, scratch, small_dir):
     ordered = comments.withColumn("_k", F.ntile(4).over(Window.orderBy(F.desc_nulls_last("updated_at"))))
     for k in (1, 2):
         ordered.filter(F.col("_k") == k).drop("_k").write.mode("overwrite").parquet(f"{landing}/part={k}")
-    source = lambda: spark.readStream.schema(COMMENTS).option("maxFilesPerTrigger", "1").parquet(landing)
+
+    def source():
+        return spark.readStream.schema(COMMENTS).option("maxFilesPerTrigger", "1").parquet(landing)
+
     lc.start_latest_comments(source(), f"{root}/updates", f"{root}/ckpt").awaitTermination()
     for k in (3, 4):
         ordered.filter(F.col("_k") == k).drop("_k").write.mode("overwrite").parquet(f"{landing}/part={k}")
