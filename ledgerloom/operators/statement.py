@@ -141,29 +141,23 @@ def order_statement(report: DataFrame) -> DataFrame:
 
     Lines order by (integer prefix, NULL last; line_no).  A category (equal
     parent account) follows its first line: (its prefix, NULL last; its
-    collated ordering id when it has no prefix; its line_no).
+    collated ordering id when it has no prefix; its line_no).  Both steps are
+    windows over the report, which is read once.
     """
     df = report.withColumn("prefix", integer_prefix("ordering_id"))
     line_key = [F.col("prefix").asc_nulls_last(), F.col("line_no").asc()]
-    in_category = Window.partitionBy("client_id", "parent_account").orderBy(*line_key)
-    df = df.withColumn("item_no", F.row_number().over(in_category))
-    first = (
-        df.filter(F.col("item_no") == 1)
-        .select(
-            "client_id",
-            "parent_account",
-            F.col("prefix").alias("_c_prefix"),
-            F.when(F.col("prefix").isNull(), F.col("ordering_id")).alias("_c_ord"),
-            F.col("line_no").alias("_c_line"),
-        )
-    )
-    cat_order = Window.partitionBy("client_id").orderBy(
-        F.col("_c_prefix").asc_nulls_last(),
-        collated("_c_ord"),
-        F.coalesce("_c_ord", F.lit("")),
-        F.col("_c_line"),
-    )
-    cats = first.withColumn("category_no", F.row_number().over(cat_order)).select(
-        "client_id", "parent_account", "category_no"
+    category = Window.partitionBy("client_id", "parent_account")
+    df = df.withColumn("item_no", F.row_number().over(category.orderBy(*line_key)))
+    first = F.min_by(
+        F.struct("prefix", "ordering_id", "line_no"),
+        F.struct(F.col("prefix").isNull(), F.col("prefix"), F.col("line_no")),
+    ).over(category)
+    df = df.withColumn("_first", first)
+    first_ord = F.when(F.col("_first.prefix").isNull(), F.col("_first.ordering_id"))
+    tenant_order = Window.partitionBy("client_id").orderBy(
+        F.col("_first.prefix").asc_nulls_last(),
+        collated(first_ord),
+        F.coalesce(first_ord, F.lit("")),
+        F.col("_first.line_no"),
     )
-    return df.join(cats, ["client_id", "parent_account"], "left")
+    return df.withColumn("category_no", F.dense_rank().over(tenant_order)).drop("_first")

@@ -241,14 +241,15 @@ def financial_statement(
     spark: SparkSession, data_dir: str, month: str | None = DEFAULT_MONTH, out: JobOutput | None = None
 ) -> DataFrame:
     """The statement as displayed; writes it partitioned by tenant."""
+    out = out or JobOutput.create(spark, "financial_statement")
     report, tenants = _report(spark, data_dir, month)
     statement = rp.financial_statement(report, tenants)
-    out = out or JobOutput.create(spark, "financial_statement")
     write_table(statement, out.path("statement"), partition_by=["client_id"])
     return read_back(spark, out.path("statement"), statement.schema).select(*rp.STATEMENT_COLUMNS)
 
 
 def format_statement(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Export-ready statement text."""
     report, tenants = _report(spark, data_dir, month)
     return rp.format_statement(rp.statement_rows(report, tenants), month)
 

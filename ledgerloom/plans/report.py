@@ -99,52 +99,67 @@ STATEMENT_COLUMNS = [
 def statement_rows(
     report: DataFrame, tenants: DataFrame, keywords: Sequence[str] = INCOME_KEYWORDS
 ) -> DataFrame:
-    """Statement rows plus each line's ``comment_text`` (NULL on other rows)."""
+    """Statement rows plus each line's ``comment_text`` (NULL on other rows).
+
+    One pass over the report: every line contributes to its own row, its
+    category's subtotal and its tenant's total (a grouping-sets expansion),
+    and one aggregate sums the contributions.  A full join with the registry
+    adds a zero total for tenants without lines.
+    """
     lines = order_statement(report)
-    line_rows = lines.select(
-        "client_id",
-        F.lit("line").alias("row_type"),
-        "category_no",
-        "item_no",
-        "line_no",
-        "parent_account",
-        "sub_account",
-        "child_account",
-        "actual",
-        "budget_amount",
-        "comment_text",
-    )
-    subtotals = (
-        lines.groupBy("client_id", "parent_account", "category_no")
-        .agg(F.sum("actual").alias("actual"), F.sum("budget_amount").alias("budget_amount"))
-        .select(
-            "client_id",
+    null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")
+    levels = F.array(
+        F.struct(
+            F.lit("line").alias("row_type"),
+            F.col("category_no"),
+            F.col("item_no"),
+            F.col("line_no"),
+            F.col("parent_account"),
+            F.col("sub_account"),
+            F.col("child_account"),
+            F.col("comment_text"),
+        ),
+        F.struct(
             F.lit("subtotal").alias("row_type"),
-            "category_no",
-            F.lit(None).cast("int").alias("item_no"),
-            F.lit(None).cast("int").alias("line_no"),
-            "parent_account",
-            F.lit(None).cast("string").alias("sub_account"),
-            F.lit(None).cast("string").alias("child_account"),
-            F.col("actual").cast(SUM_MONEY).alias("actual"),
-            F.col("budget_amount").cast(SUM_MONEY).alias("budget_amount"),
-            F.lit(None).cast("string").alias("comment_text"),
+            F.col("category_no"),
+            null_int.alias("item_no"),
+            null_int.alias("line_no"),
+            F.col("parent_account"),
+            null_str.alias("sub_account"),
+            null_str.alias("child_account"),
+            null_str.alias("comment_text"),
+        ),
+        F.struct(
+            F.lit("total").alias("row_type"),
+            null_int.alias("category_no"),
+            null_int.alias("item_no"),
+            null_int.alias("line_no"),
+            null_str.alias("parent_account"),
+            null_str.alias("sub_account"),
+            null_str.alias("child_account"),
+            null_str.alias("comment_text"),
+        ),
+    )
+    keys = ["row_type", "category_no", "item_no", "line_no", "parent_account", "sub_account", "child_account"]
+    sums = (
+        lines.select("client_id", F.explode(levels).alias("k"), "actual", "budget_amount")
+        .groupBy("client_id", *[F.col(f"k.{c}").alias(c) for c in keys])
+        .agg(
+            F.sum("actual").cast(SUM_MONEY).alias("actual"),
+            F.sum("budget_amount").cast(SUM_MONEY).alias("budget_amount"),
+            F.max("k.comment_text").alias("comment_text"),
         )
     )
-    totals = report_totals(report, tenants).select(
+    registry = bounded_broadcast(tenants.select("client_id"))
+    rows = sums.join(registry, "client_id", "right").select(
         "client_id",
-        F.lit("total").alias("row_type"),
-        F.lit(None).cast("int").alias("category_no"),
-        F.lit(None).cast("int").alias("item_no"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("string").alias("parent_account"),
-        F.lit(None).cast("string").alias("sub_account"),
-        F.lit(None).cast("string").alias("child_account"),
-        F.col("total_actual").alias("actual"),
-        F.col("total_budget").alias("budget_amount"),
-        F.lit(None).cast("string").alias("comment_text"),
+        F.coalesce("row_type", F.lit("total")).alias("row_type"),
+        *keys[1:],
+        F.coalesce("actual", F.lit(0).cast(SUM_MONEY)).alias("actual"),
+        F.coalesce("budget_amount", F.lit(0).cast(SUM_MONEY)).alias("budget_amount"),
+        "comment_text",
     )
-    rows = with_variance(line_rows.unionByName(subtotals).unionByName(totals))
+    rows = with_variance(rows)
     is_total = F.col("row_type") == "total"
     income = F.when(~is_total, is_income("parent_account", keywords))
     fav, trend = favorability(F.col("is_income"), F.col("variance"))
