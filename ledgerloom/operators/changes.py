@@ -134,27 +134,60 @@ def apply_changes(comments: DataFrame, validated: DataFrame) -> DataFrame:
     return kept_stored.select(*LOG_COLUMNS).unionByName(kept_new)
 
 
-def change_outcomes(comments: DataFrame, validated: DataFrame) -> DataFrame:
-    """Outcome of every distinct change: created, revised, deleted, not_found or rejected."""
-    accepted = _accepted(validated)
-    stored = comments.groupBy("client_id", "entry_id").agg(F.count(F.lit(1)).alias("_stored"))
-    ev = accepted.join(stored, ["client_id", "entry_id"], "left").withColumn(
-        "_stored", F.coalesce("_stored", F.lit(0))
+def _present_before(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """For every accepted change, how many versions its entry has just before it.
+
+    Versions just before change c are the stored ones (only if no delete
+    precedes c) plus the appends after the last delete before c.  That is a
+    running count per entry in (ts, change_id) order, computed in two levels
+    so that no entry, however hot, is handled by one task:
+
+    1. each entry's changes are cut into segments by event hour, and running
+       counts are taken inside each (entry, segment);
+    2. a window over each entry's segment summaries (a few rows per entry and
+       hour) carries the counts and the last delete across segments.
+    """
+    keys = ["client_id", "entry_id"]
+    ev = (
+        accepted.withColumn("_seg", F.date_trunc("hour", "ts"))
+        .withColumn("_app", (F.col("op") != "delete").cast("long"))
+        .withColumn("_del", F.col("op") == "delete")
+    )
+    in_segment = (
+        Window.partitionBy(*keys, "_seg").orderBy("ts", "change_id").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ev = ev.withColumn("_app_before", F.coalesce(F.sum("_app").over(in_segment), F.lit(0)))
+    ev = ev.withColumn("_app_at_delete", F.max(F.when(F.col("_del"), F.col("_app_before"))).over(in_segment))
+
+    segments = ev.groupBy(*keys, "_seg").agg(
+        F.sum("_app").alias("_a"), F.max(F.when(F.col("_del"), F.col("_app_before"))).alias("_at_last_delete")
     )
-    before = (
-        Window.partitionBy("client_id", "entry_id")
-        .orderBy("ts", "change_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    by_segment = Window.partitionBy(*keys).orderBy("_seg")
+    cum_incl = F.sum("_a").over(by_segment.rowsBetween(Window.unboundedPreceding, 0))
+    segments = segments.withColumn("_cum_incl", cum_incl).withColumn(
+        "_x", F.when(F.col("_at_last_delete").isNotNull(), F.col("_a") - F.col("_at_last_delete") - F.col("_cum_incl"))
     )
-    is_append = (F.col("op") != "delete").cast("long")
-    ev = ev.withColumn("_app_before", F.coalesce(F.sum(is_append).over(before), F.lit(0)))
-    ev = ev.withColumn(
-        "_app_at_delete", F.max(F.when(F.col("op") == "delete", F.col("_app_before"))).over(before)
+    earlier = by_segment.rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.select(
+        *keys,
+        "_seg",
+        (F.col("_cum_incl") - F.col("_a")).alias("_cum_excl"),
+        F.last("_x", ignorenulls=True).over(earlier).alias("_carry_delete"),
     )
-    present = F.when(F.col("_app_at_delete").isNull(), F.col("_stored") + F.col("_app_before")).otherwise(
-        F.col("_app_before") - F.col("_app_at_delete")
+    ev = ev.join(segments, [*keys, "_seg"]).join(stored, keys, "left")
+    present = (
+        F.when(F.col("_app_at_delete").isNotNull(), F.col("_app_before") - F.col("_app_at_delete"))
+        .when(F.col("_carry_delete").isNotNull(), F.col("_cum_excl") + F.col("_carry_delete") + F.col("_app_before"))
+        .otherwise(F.coalesce("_stored", F.lit(0)) + F.col("_cum_excl") + F.col("_app_before"))
     )
-    ev = ev.withColumn("_present", present)
+    return ev.select("change_id", "op", present.alias("_present"))
+
+
+def change_outcomes(comments: DataFrame, validated: DataFrame) -> DataFrame:
+    """Outcome of every distinct change: created, revised, deleted, not_found or rejected."""
+    accepted = _accepted(validated)
+    stored = comments.groupBy("client_id", "entry_id").agg(F.count(F.lit(1)).alias("_stored"))
+    ev = _present_before(accepted, stored)
     outcome = (
         F.when(F.col("op") == "add", F.lit("created"))
         .when(F.col("op") == "revise", F.when(F.col("_present") > 0, "revised").otherwise("created"))

@@ -134,3 +134,29 @@ def test_late_changes_count_overtakers(spark):
     # but after it by change id; of the earlier arrivals only b is newer.
     # d: a, b, c and f all arrived earlier with newer times.
     assert late == {"c": ("e1", 1, -480), "f": ("e1", 1, -780), "d": ("e1", 4, 2100)}
+
+
+def test_hot_entry_outcomes_match_sequential_replay(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    # Made-up feed: one hot entry with many changes, several per hour, plus ties in time.
+    rows = []
+    for i in range(600):
+        op = rng.choice(["add", "add", "revise", "delete"])
+        ts = base + dt.timedelta(minutes=rng.randrange(0, 600) * 7)
+        rows.append((f"h{i:04d}", op, "Acme Corp", "e01", "t", "u", ts, ts))
+    _, comments, tenants = tables(spark)
+    validated = ch.validate_changes(spark.createDataFrame(rows, COMMENT_FEED), tenants)
+    got = {r.change_id: (r.outcome, r.deleted_count) for r in ch.change_outcomes(comments, validated).collect()}
+
+    present, want = 2, {}  # e01 starts with two stored versions
+    for cid, op, *_rest, ts, _arr in sorted(rows, key=lambda r: (r[6], r[0])):
+        if op == "delete":
+            want[cid] = ("deleted" if present else "not_found", present)
+            present = 0
+        else:
+            want[cid] = ("created" if op == "add" or present == 0 else "revised", None)
+            present += 1
+    assert got == want
