@@ -173,8 +173,8 @@ def _present_before(accepted: DataFrame, stored: DataFrame) -> DataFrame:
         "_seg",
         (F.col("_cum_incl") - F.col("_a")).alias("_cum_excl"),
         F.last("_x", ignorenulls=True).over(earlier).alias("_carry_delete"),
-    )
-    ev = ev.join(segments, [*keys, "_seg"]).join(stored, keys, "left")
+    ).join(stored, keys, "left")
+    ev = ev.join(segments, [*keys, "_seg"])
     present = (
         F.when(F.col("_app_at_delete").isNotNull(), F.col("_app_before") - F.col("_app_at_delete"))
         .when(F.col("_carry_delete").isNotNull(), F.col("_cum_excl") + F.col("_carry_delete") + F.col("_app_before"))
