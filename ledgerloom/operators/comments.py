@@ -114,13 +114,16 @@ def orphan_comments(comments: DataFrame, ledger: DataFrame) -> DataFrame:
 def comment_activity(comments: DataFrame) -> DataFrame:
     """Review activity per tenant and month of the version's last change.
 
-    The month is that of ``updated_at``, else ``created_at``; versions with
-    neither are left out.  Counts versions, distinct entries and authors.
+    The month is that of ``updated_at``, else ``created_at``, in UTC whatever
+    the session time zone; versions with neither are left out.  Counts
+    versions, distinct entries and authors.
     """
     when = F.coalesce("updated_at", "created_at")
+    session_zone = comments.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_day = F.to_date(F.to_utc_timestamp(when, session_zone))
     return (
         comments.filter(when.isNotNull())
-        .groupBy("client_id", F.trunc(F.to_date(when), "month").alias("month_start"))
+        .groupBy("client_id", F.trunc(utc_day, "month").alias("month_start"))
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.countDistinct("entry_id").alias("entries"),

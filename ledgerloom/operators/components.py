@@ -1,20 +1,26 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
 Used to split a log of requests into groups that cannot affect each other,
-so that each group can be replayed on its own.  Min-label propagation: every
-node repeatedly takes the smallest label among itself and its neighbours.
-Each round is a join and an aggregate; the label table is checkpointed to
-the session's checkpoint folder every round so the plan does not grow.
+so that each group can be replayed on its own.  Each round every node takes
+the smallest label among itself and its neighbours and then jumps to the
+label of that label (pointer jumping), so labels travel doubling distances
+and the number of rounds grows with the logarithm of the graph's diameter.
+Every round's labels are written as a small table below the session's
+checkpoint folder and read back, which cuts the lineage in one job per round.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.sinks import ensure_checkpoint_dir
+from ledgerloom.schemas import simple_schema
 
-MAX_ROUNDS = 100
+MAX_ROUNDS = 64
+_LABELS = simple_schema("node string, label string, changed boolean")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -22,27 +28,37 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     ``edges`` holds string node ids; a self-loop adds an isolated node.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark)}/ledgerloom/components/{uuid.uuid4().hex}"
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    sym = sym.unionByName(sym.select("a", F.col("a").alias("b"))).distinct().checkpoint()
-    labels = sym.groupBy("a").agg(F.min("b").alias("label")).withColumnRenamed("a", "node").checkpoint()
-    for _ in range(MAX_ROUNDS):
-        spread = (
-            sym.join(labels, sym["b"] == labels["node"])
+    sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    sym = sym.unionByName(sym.select("a", F.col("a").alias("b"))).distinct()
+    sym.write.mode("overwrite").parquet(f"{folder}/edges")
+    sym = spark.read.parquet(f"{folder}/edges")
+
+    labels = sym.groupBy("a").agg(F.min("b").alias("label")).select(
+        F.col("a").alias("node"), "label", F.lit(True).alias("changed")
+    )
+    for round_no in range(MAX_ROUNDS):
+        path = f"{folder}/round={round_no}"
+        labels.write.mode("overwrite").parquet(path)
+        current = spark.read.schema(_LABELS).parquet(path)
+        if round_no > 0 and current.filter("changed").limit(1).count() == 0:
+            return current.select("node", F.col("label").alias("component"))
+        # Every node has a self-loop, so its own current label arrives with
+        # its neighbours' and "old" needs no extra join.
+        nearest = (
+            sym.join(current, sym["b"] == current["node"])
             .groupBy(sym["a"].alias("node"))
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
+            .agg(
+                F.min("label").alias("near"),
+                F.min(F.when(sym["a"] == sym["b"], F.col("label"))).alias("old"),
+            )
         )
-        changed = (
-            spread.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") < F.col("old"))
-            .limit(1)
-            .count()
+        hop = current.select(F.col("node").alias("near"), F.col("label").alias("far"))
+        labels = (
+            nearest.join(hop, "near", "left")
+            .select("node", F.least("near", F.coalesce("far", "near")).alias("label"), "old")
+            .select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
         )
-        labels = spread
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+    raise RuntimeError("connected components did not converge")
