@@ -154,3 +154,35 @@ def inactive_user_grants(grants: DataFrame, users: DataFrame, roles: DataFrame)
         .when(F.col("is_active").isNull(), "unknown_status")
     )
     return df.select("user_id", "client_id", "email", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def user_access_summary(
+    users: DataFrame,
+    roles: DataFrame,
+    grants: DataFrame,
+    tenants: DataFrame,
+    policy: str = "admin_or_grant",
+) -> DataFrame:
+    """Per user: role, activity and how many tenants the policy lets them see.
+
+    Every user appears, with 0 tenants when none is reachable; ``by_grant``
+    counts the pairs that come from grants rather than from the admin rule.
+    """
+    pairs = effective_access(users, roles, grants, tenants, policy)
+    counts = pairs.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("tenants"), F.count_if(F.col("via") == "grant").alias("by_grant")
+    )
+    role_names = bounded_broadcast(roles.select("role_id", "role_name"))
+    return (
+        users.select("user_id", "email", "role_id", "is_active")
+        .join(role_names, "role_id", "left")
+        .join(counts, "user_id", "left")
+        .select(
+            "user_id",
+            "email",
+            "role_name",
+            "is_active",
+            F.coalesce("tenants", F.lit(0)).cast("bigint").alias("tenants"),
+            F.coalesce("by_grant", F.lit(0)).cast("bigint").alias("by_grant"),
+        )
+    )

@@ -30,6 +30,7 @@ from ledgerloom.operators.access import (
     effective_access as _effective_access,
     eligible_users as _eligible_users,
     inactive_user_grants as _inactive_user_grants,
+    user_access_summary as _user_access_summary,
     users_with_roles as _users_with_roles,
 )
 from ledgerloom.operators.joins import registered
@@ -671,3 +672,20 @@ def ytd_category_totals(spark: SparkSession, data_dir: str, month: str = DEFAULT
 def comment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment versions, entries and authors per tenant and month."""
     return cm.comment_activity(_t(spark, data_dir, "entry_comments"))
+
+
+def unbudgeted_lines(spark: SparkSession, data_dir: str, month: str | None = DEFAULT_MONTH) -> DataFrame:
+    """The month's report lines booked against a zero budget."""
+    report, _ = _report(spark, data_dir, month)
+    return rp.unbudgeted_lines(report)
+
+
+def user_access_summary(spark: SparkSession, data_dir: str, policy: str = "admin_or_grant") -> DataFrame:
+    """Per user, the number of tenants reachable under the policy."""
+    return _user_access_summary(
+        _t(spark, data_dir, "app_users"),
+        _t(spark, data_dir, "access_roles"),
+        _t(spark, data_dir, "tenant_grants"),
+        _t(spark, data_dir, "tenants"),
+        policy,
+    )

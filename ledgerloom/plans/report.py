@@ -383,3 +383,14 @@ def ytd_category_totals(ledger: DataFrame, tenants: DataFrame, month: str) -> Da
         F.sum(budget).cast(SUM_MONEY).alias("ytd_budget"),
     )
     return sums.withColumn("ytd_variance", (F.col("ytd_actual") - F.col("ytd_budget")).cast(SUM_MONEY))
+
+
+def unbudgeted_lines(report: DataFrame) -> DataFrame:
+    """Report lines with bookings but a zero budget.
+
+    Their variance percentage is shown as 0, which hides them in a review
+    sorted by percentage; this lists them with their actual amount.
+    """
+    return report.filter((F.col("budget_amount") == 0) & (F.col("actual") != 0)).select(
+        "client_id", "line_no", "parent_account", "sub_account", "child_account", "actual", "comment_text"
+    )
