@@ -27,6 +27,7 @@ from ledgerloom.operators.tasks import ship_by_value
 ship_by_value(__name__)
 
 OPS = ("add", "revise", "delete")
+# Author stored on a revision, whoever sent it.
 REVISION_AUTHOR = "User"
 LOG_COLUMNS = ["comment_id", "client_id", "entry_id", "comment_text", "created_by", "created_at", "updated_at"]
 
