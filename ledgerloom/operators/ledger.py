@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.ordering import SCAN_ORDER, scan_key
 from ledgerloom.functions.text import empty_to_null
+from ledgerloom.operators.partitioning import spread_if_narrow
 from ledgerloom.schemas import MONEY, SUM_MONEY
 
 LINE_KEYS = ["client_id", "parent_account", "sub_account", "child_account"]
@@ -112,7 +113,7 @@ def account_lines(ledger: DataFrame) -> DataFrame:
 
 
 def line_representatives(ledger: DataFrame) -> DataFrame:
-    return with_line_keys(ledger).groupBy(*LINE_KEYS).agg(*representative_aggs())
+    return with_line_keys(spread_if_narrow(ledger)).groupBy(*LINE_KEYS).agg(*representative_aggs())
 
 
 def line_members(ledger: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def line_members(ledger: DataFrame) -> DataFrame:
     A drill-down of one line is bounded by that line's rows; this is not on
     the report path.
     """
-    rows = with_line_keys(ledger).withColumn("k", scan_key())
+    rows = with_line_keys(spread_if_narrow(ledger)).withColumn("k", scan_key())
     members = F.array_sort(F.collect_list(F.struct(F.col("k"), F.col("entry_id"), F.col("txn_date"))))
     return (
         rows.groupBy(*LINE_KEYS)

@@ -1,0 +1,19 @@
+"""Keeping enough tasks busy before expensive per-partition work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin when they arrive in fewer partitions than cores.
+
+    A large file that cannot be split (one Parquet row group) is scanned by
+    one task, and a sort-based aggregate right after it would sort every row
+    in that task.  Inputs with enough splits are returned unchanged, so no
+    extra shuffle is added in the usual case.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

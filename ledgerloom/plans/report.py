@@ -21,7 +21,9 @@ from ledgerloom.functions.ordering import LINE_TEXTS, locale_order
 from ledgerloom.operators.access import effective_access, eligible_users
 from ledgerloom.operators.comments import latest_comment_per_entry
 from ledgerloom.operators.joins import bounded_broadcast, registered
+from ledgerloom.operators.partitioning import spread_if_narrow
 from ledgerloom.operators.ledger import (
+    COMMENT_COLUMNS,
     LINE_KEYS,
     amount_sums,
     attach_latest_comments,
@@ -41,10 +43,39 @@ from ledgerloom.schemas import REPORT_COLUMNS, SUM_MONEY
 
 
 def _lines(rows: DataFrame, comments: DataFrame | None, extra_keys: Sequence[str] = ()) -> DataFrame:
-    latest = None if comments is None else latest_comment_per_entry(comments)
-    joined = attach_latest_comments(with_line_keys(rows), latest)
+    """Account lines with sums, representatives and the line's comment.
+
+    Sums and representatives come from one aggregate over all rows; the
+    comment from a second aggregate over the rows whose entry has a comment
+    (an inner join), joined back per line.  Keeping the comment columns out
+    of the large sort-based aggregate makes its rows smaller.
+    """
     keys = [LINE_KEYS[0], *extra_keys, *LINE_KEYS[1:]]
-    return joined.groupBy(*keys).agg(*amount_sums(), *representative_aggs(), *comment_aggs())
+    rows = with_line_keys(spread_if_narrow(rows))
+    base = rows.groupBy(*keys).agg(*amount_sums(), *representative_aggs())
+    if comments is None:
+        return attach_latest_comments(base, None).select(
+            *keys, "actual", "budget_amount", "entry_id", "ordering_id", "txn_date", *COMMENT_COLUMNS
+        )
+    latest = latest_comment_per_entry(comments).select(
+        "client_id",
+        "entry_id",
+        "comment_id",
+        "comment_text",
+        F.col("created_by").alias("comment_by"),
+        F.col("created_at").alias("comment_date"),
+    )
+    commented = rows.join(latest, ["client_id", "entry_id"], "inner").groupBy(*keys).agg(*comment_aggs())
+    same_line = [base[k].eqNullSafe(commented[k]) for k in keys]
+    return base.join(commented, same_line, "left").select(
+        *[base[k] for k in keys],
+        "actual",
+        "budget_amount",
+        "entry_id",
+        "ordering_id",
+        "txn_date",
+        *[commented[c] for c in COMMENT_COLUMNS],
+    )
 
 
 def financial_report(
