@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import derived_table_name
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.tasks import conform, ship_by_value
+from ledgerloom.sources.sinks import materialize
 
 ship_by_value(__name__)
 
@@ -290,7 +291,7 @@ def replay_registry(
         "new_key",
     )
     replayed = tenant_rows.unionByName(request_rows).groupBy("component").applyInPandas(_replay, _ROW_SCHEMA)
-    replayed = replayed.checkpoint()
+    replayed = materialize(replayed, "registry_replay")
     columns = ["client_id", "client_name", "dataset", "comments_table_name", "status", "created_at", "updated_at"]
     idle = tenants.join(tenant_comp.join(busy, "component", "left_semi"), "client_id", "left_anti")
     final = idle.select(*columns).unionByName(replayed.filter(F.col("kind") == "tenant").select(*columns))

@@ -104,3 +104,16 @@ def read_back(
         .load(path)
         .select(*schema.fieldNames())
     )
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Cuts the lineage in one job (``DataFrame.checkpoint`` computes its input
+    twice), so Python tasks upstream run once and a lost executor never
+    forces them to rerun.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/ledgerloom/stage/{name}/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
