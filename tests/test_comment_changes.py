@@ -160,3 +160,22 @@ def test_hot_entry_outcomes_match_sequential_replay(spark):
             want[cid] = ("created" if op == "add" or present == 0 else "revised", None)
             present += 1
     assert got == want
+
+
+def test_sync_runs_on_a_timer(spark, scratch):
+    _, comments, tenants = tables(spark)
+    root = os.path.join(scratch, "timer_sync")
+    landing = os.path.join(root, "landing")
+    state = cs.SyncState(root=os.path.join(root, "state"), replica=os.path.join(root, "replica"))
+    write_table(comments.select("client_id", "entry_id", "comment_text", "created_by", "created_at", "updated_at"),
+                state.replica, partition_by=["client_id"])
+    cs.initialise(spark, state, comments)
+    feed(spark).coalesce(1).write.parquet(f"{landing}/part=0")
+    source = stream_table(spark, "", "comment_feed", path=landing)
+    query = cs.start_comment_sync(spark, source, tenants, state, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = {tuple(r) for r in ch.apply_changes(comments, ch.validate_changes(feed(spark), tenants)).collect()}
+    assert {tuple(r) for r in cs.current_log(spark, state).collect()} == batch
