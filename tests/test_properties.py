@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.months import filter_month
 from ledgerloom.operators import ledger as lg
 from ledgerloom.operators.joins import registered
+from ledgerloom.operators.users import record_logins
 from ledgerloom.plans import jobs
 from ledgerloom.plans import report as rp
 from ledgerloom.plans.sync import sync_comments
-from ledgerloom.schemas import LOGINS
-from ledgerloom.sources.sinks import JobOutput, read_back, write_table
+from ledgerloom.schemas import COMMENTS, LOGINS
+from ledgerloom.sources.sinks import JobOutput, write_table
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import latest_comments as lc
 from ledgerloom.streaming import logins as lgs
-from ledgerloom.operators.comments import latest_comment_per_entry
-from ledgerloom.schemas import COMMENTS, REPLICA
 
 
 def bag(df) -> Counter:
@@ -111,5 +110,5 @@ def test_login_stream_counts_redelivered_events_once(spark, scratch, small_dir):
     lgs.start_login_tracker(source, f"{root}/updates", f"{root}/ckpt").awaitTermination()
     users, roles = read_table(spark, small_dir, "app_users"), read_table(spark, small_dir, "access_roles")
     streamed = bag(lgs.last_seen(spark, users, roles, f"{root}/updates"))
-    batch = bag(jobs.us.record_logins(users, roles, logins))
+    batch = bag(record_logins(users, roles, logins))
     assert streamed == batch
