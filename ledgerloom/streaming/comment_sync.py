@@ -1,15 +1,16 @@
 """Continuous application of the comment change feed, with replica refresh.
 
-The feed is read as a file stream in arrival order.  Each micro-batch, in
-``foreachBatch``:
+The feed is read as a file stream in arrival order and de-duplicated on
+``change_id`` by Spark's streaming de-duplication, whose state lives in the
+checkpoint, so a replayed change counts once across batches and restarts.
+Each micro-batch, in ``foreachBatch``:
 
-1. drops change ids already seen in earlier batches (replays count once);
-2. validates and resolves the tenant (``operators.changes``), writing refused
+1. validates and resolves the tenant (``operators.changes``), writing refused
    changes to a quarantine folder with their reason;
-3. appends the batch's new versions and its deletes (tombstones) to the
+2. appends the batch's new versions and its deletes (tombstones) to the
    state, one folder per batch id, so a replayed batch rewrites its own
    folder instead of applying twice;
-4. republishes the replica partitions of every tenant the batch touched,
+3. republishes the replica partitions of every tenant the batch touched,
    clearing tenants left without versions.
 
 The current log is always "stored and appended versions not removed by a
@@ -38,7 +39,6 @@ VERSION_SCHEMA = simple_schema(
 TOMBSTONE_SCHEMA = simple_schema(
     "client_id string, entry_id string, pos_ts timestamp, pos_id string, batch_id bigint"
 )
-SEEN_SCHEMA = simple_schema("change_id string, batch_id bigint")
 STORED_BATCH = -1
 
 
@@ -57,10 +57,6 @@ class SyncState:
     def tombstones(self) -> str:
         return f"{self.root}/tombstones"
 
-    @property
-    def seen(self) -> str:
-        return f"{self.root}/seen"
-
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -84,7 +80,6 @@ def initialise(spark: SparkSession, state: SyncState, stored_log: DataFrame) ->
     write_table(rows, f"{state.versions}/batch_id={STORED_BATCH}")
     empty = spark.createDataFrame([], TOMBSTONE_SCHEMA).drop("batch_id")
     write_table(empty, f"{state.tombstones}/batch_id={STORED_BATCH}")
-    write_table(spark.createDataFrame([], SEEN_SCHEMA).drop("batch_id"), f"{state.seen}/batch_id={STORED_BATCH}")
 
 
 def current_log(spark: SparkSession, state: SyncState, before_batch: int | None = None) -> DataFrame:
@@ -118,9 +113,7 @@ def _publish(spark: SparkSession, state: SyncState, touched: DataFrame, batch_id
 
 
 def apply_batch(spark: SparkSession, state: SyncState, tenants: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    seen_before = read_back(spark, state.seen, SEEN_SCHEMA).filter(F.col("batch_id") < batch_id)
-    fresh = batch.join(seen_before.select("change_id"), "change_id", "left_anti")
-    validated = ch.validate_changes(fresh, tenants)
+    validated = ch.validate_changes(batch, tenants)
     staged = f"{state.staging}/validated/batch_id={batch_id}"
     write_table(validated, staged)
     validated = spark.read.parquet(staged)
@@ -137,7 +130,6 @@ def apply_batch(spark: SparkSession, state: SyncState, tenants: DataFrame, batch
     )
     write_table(appended, f"{state.versions}/batch_id={batch_id}")
     write_table(deletes, f"{state.tombstones}/batch_id={batch_id}")
-    write_table(validated.select("change_id"), f"{state.seen}/batch_id={batch_id}")
     touched = accepted.select("client_id").distinct()
     if touched.limit(1).count():
         _publish(spark, state, touched, batch_id)
@@ -156,6 +148,7 @@ def start_comment_sync(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, state, tenants, batch, batch_id)
 
-    writer = feed.writeStream.option("checkpointLocation", state.checkpoint).foreachBatch(on_batch)
+    distinct = feed.dropDuplicates(["change_id"])
+    writer = distinct.writeStream.option("checkpointLocation", state.checkpoint).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
