@@ -12,21 +12,19 @@ checkpoint folder and read back, which cuts the lineage in one job per round.
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.sinks import ensure_checkpoint_dir
-from ledgerloom.schemas import simple_schema
-
-MAX_ROUNDS = 64
-_LABELS = simple_schema("node string, label string, changed boolean")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id of the component.
 
-    ``edges`` holds string node ids; a self-loop adds an isolated node.
+    Node ids may have any type with an order; a self-loop adds an isolated node.
+    Rounds go on until no label changes.
     """
     spark = edges.sparkSession
     folder = f"{ensure_checkpoint_dir(spark)}/ledgerloom/components/{uuid.uuid4().hex}"
@@ -39,10 +37,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     labels = sym.groupBy("a").agg(F.min("b").alias("label")).select(
         F.col("a").alias("node"), "label", F.lit(True).alias("changed")
     )
-    for round_no in range(MAX_ROUNDS):
+    for round_no in count():
         path = f"{folder}/round={round_no}"
         labels.write.mode("overwrite").parquet(path)
-        current = spark.read.schema(_LABELS).parquet(path)
+        current = spark.read.schema(labels.schema).parquet(path)
         if round_no > 0 and current.filter("changed").limit(1).count() == 0:
             return current.select("node", F.col("label").alias("component"))
         # Every node has a self-loop, so its own current label arrives with
@@ -61,4 +59,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .select("node", F.least("near", F.coalesce("far", "near")).alias("label"), "old")
             .select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
         )
-    raise RuntimeError("connected components did not converge")
