@@ -19,7 +19,6 @@ import numpy as np
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_BYTES = np.dtype("<u4")
 
-_BLANK_RUN = re.compile(r"\s\s|^\s|\s$|\0")
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -29,12 +28,13 @@ def default_tokenizer() -> str:
 
 
 def _pieces(text: str | None) -> list[str]:
-    """``text`` cut before every single space that stands between two words."""
+    """``text`` cut before single spaces and around single line breaks that stand between words."""
     if not text:
         return []
-    if _BLANK_RUN.search(text):
-        return _BORDER.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+    if "\0" not in text and len(text.split()) == text.count(" ") + text.count("\n") + 1:
+        # All white space is single spaces and line breaks.
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    return _BORDER.split(text)
 
 
 def _byte_characters() -> dict[int, int]:
@@ -51,7 +51,7 @@ def _as_bytes(ids: list[int]) -> bytes:
 class TextEncoder:
     """Encodes texts; forgets its pieces when it knows more than ``memory`` of them."""
 
-    def __init__(self, path: str, memory: int = 400_000):
+    def __init__(self, path: str, memory: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -92,9 +92,8 @@ class TextEncoder:
         cut = [_pieces(t) for t in texts]
         if len(self._known) > self._memory:
             self._known.clear()
-        known = self._known
-        self._learn({p for pieces in cut for p in pieces if p not in known})
-        return [b"".join([known[p] for p in pieces]) for pieces in cut]
+        self._learn(set().union(*cut).difference(self._known))
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
 
 
 @lru_cache(maxsize=2)

@@ -119,7 +119,11 @@ def fill_sequences(
     left, weighted = count.copy(), kinds / limits**2
     sequence, offset = np.zeros(len(frame), dtype=np.int64), np.zeros(len(frame), dtype=np.int64)
     poor = np.zeros(len(frame), dtype=bool)
-    current, placed = first_id, 0
+    # Examples that need all the tokens of a sequence have one each.
+    alone = np.flatnonzero(needs[:, 0] == limits[0])
+    sequence[alone] = first_id + np.arange(len(alone))
+    left[kinds[:, 0] == limits[0]] = 0
+    current, placed = first_id + len(alone), len(alone)
     while placed < len(frame):
         room, members = limits.copy(), []
         fits = np.flatnonzero(left > 0)
