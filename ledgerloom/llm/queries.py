@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import language, near_duplicates, packing, sharding, token_files
+from ledgerloom.llm import decontamination, language, near_duplicates, packing, sharding, token_files
 from ledgerloom.sources.sinks import JobOutput
 
 
@@ -55,3 +55,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 3-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the passage's place."""
+    return decontamination.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
