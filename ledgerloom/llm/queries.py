@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, language, near_duplicates, packing, sharding, token_files
+from ledgerloom.llm import decontamination, embeddings, language, language_model, near_duplicates, packing, sharding, token_files
 from ledgerloom.sources.sinks import JobOutput
 
 
@@ -60,3 +60,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the passage's place."""
     return decontamination.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equally labelled embeddings with a cosine of 0.93 or more."""
+    return embeddings.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), similarity=0.93)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document, learned from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    return language_model.score_texts(docs, docs.filter(~_held_out(7, 2))).withColumn("held_out", _held_out(7, 2))
