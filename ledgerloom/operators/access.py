@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import bounded_broadcast
 
 POLICIES = ("admin_or_grant", "grant_only", "allow_all")
 ADMIN_ROLE = "admin"
@@ -35,7 +34,7 @@ def users_with_roles(
     With ``user_ids`` or ``emails``, only users matching either list (exact,
     case-sensitive) are kept.
     """
-    df = users.join(bounded_broadcast(roles.select("role_id", "role_name")), "role_id", "inner")
+    df = users.join(roles.select("role_id", "role_name"), "role_id", "inner")
     if user_ids is not None or emails is not None:
         cond = F.lit(False)
         if user_ids is not None:
@@ -58,7 +57,7 @@ def _grant_pairs(users: DataFrame, grants: DataFrame, tenants: DataFrame) -> Dat
     return (
         grants.select("user_id", "client_id")
         .join(users.select("user_id"), "user_id", "left_semi")
-        .join(bounded_broadcast(tenants.select("client_id")), "client_id", "left_semi")
+        .join(tenants.select("client_id"), "client_id", "left_semi")
         .select("user_id", "client_id")
     )
 
@@ -79,13 +78,13 @@ def effective_access(
     _check_policy(policy)
     tenant_ids = tenants.select("client_id")
     if policy == "allow_all":
-        everyone = bounded_broadcast(users.select("user_id").distinct())
+        everyone = users.select("user_id").distinct()
         return tenant_ids.crossJoin(everyone).select("user_id", "client_id", F.lit("all").alias("via"))
     granted = _grant_pairs(users, grants, tenants)
     if policy == "grant_only":
         return granted.distinct().withColumn("via", F.lit("grant"))
     admins = users_with_roles(users, roles).filter(F.col("role_name") == ADMIN_ROLE).select("user_id").distinct()
-    admin_pairs = tenant_ids.crossJoin(bounded_broadcast(admins)).select(
+    admin_pairs = tenant_ids.crossJoin(admins).select(
         "user_id", "client_id", F.lit(0).alias("_rank")
     )
     pairs = admin_pairs.unionByName(granted.withColumn("_rank", F.lit(1)))
@@ -115,7 +114,7 @@ def check_access(
     if policy == "allow_all":
         return pairs.withColumn("has_access", F.lit(True))
     u = users.select("user_id", "email")
-    t = bounded_broadcast(tenants.select("client_id", "client_name"))
+    t = tenants.select("client_id", "client_name")
     g = grants.select("user_id", "client_id").distinct().withColumn("_granted", F.lit(True))
     df = pairs.join(u, "email", "left").join(t, "client_name", "left").join(g, ["user_id", "client_id"], "left")
     has = F.coalesce(F.col("_granted"), F.lit(False))
@@ -141,7 +140,7 @@ def restrict_to_user(df: DataFrame, access: DataFrame) -> DataFrame:
 def inactive_user_grants(grants: DataFrame, users: DataFrame, roles: DataFrame) -> DataFrame:
     """Grants held by users who cannot use them, with the first reason that applies."""
     u = users.select("user_id", "email", "role_id", "is_active")
-    r = bounded_broadcast(roles.select("role_id", F.lit(True).alias("_known_role")))
+    r = roles.select("role_id", F.lit(True).alias("_known_role"))
     df = (
         grants.select("user_id", "client_id")
         .join(u.withColumn("_known_user", F.lit(True)), "user_id", "left")
@@ -172,7 +171,7 @@ def user_access_summary(
     counts = pairs.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("tenants"), F.count_if(F.col("via") == "grant").alias("by_grant")
     )
-    role_names = bounded_broadcast(roles.select("role_id", "role_name"))
+    role_names = roles.select("role_id", "role_name")
     return (
         users.select("user_id", "email", "role_id", "is_active")
         .join(role_names, "role_id", "left")

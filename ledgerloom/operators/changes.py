@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.operators.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -51,7 +50,7 @@ def tenant_name_index(tenants: DataFrame) -> DataFrame:
 
 def resolve_tenant_names(df: DataFrame, tenants: DataFrame, name_col: str = "client_name") -> DataFrame:
     """Add ``client_id`` and ``matches`` by a case-insensitive, untrimmed name match."""
-    index = bounded_broadcast(tenant_name_index(tenants))
+    index = tenant_name_index(tenants)
     return (
         df.withColumn("_name_key", F.lower(name_col))
         .join(index, "_name_key", "left")

@@ -5,22 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (tenants, roles) are broadcast only below this row count;
-# above it the join falls back to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The check counts the rows (one cheap job over a dimension table).  A
-    larger table is returned unmarked, so Spark plans a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def registered(df: DataFrame, tenants: DataFrame, key: str = "client_id") -> DataFrame:
     """Rows whose tenant is in the registry (a semi join on the tenant id)."""
-    ids = bounded_broadcast(tenants.select(F.col("client_id").alias(key)))
+    ids = tenants.select(F.col("client_id").alias(key))
     return df.join(ids, key, "left_semi")

@@ -47,15 +47,21 @@ def _not_null(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
     ).filter(F.col("n") > 0)
 
 
-def _unique(name: str, df: DataFrame, col: str, key=None) -> DataFrame:
-    k = key if key is not None else F.col(col)
+def _unique(name: str, df: DataFrame, *cols: str) -> DataFrame:
+    """Repeated values of ``cols``, shown joined by ``|``; rows with a NULL among them don't count."""
+    rule = "|".join(cols)
     return (
-        df.select(k.alias("key_value"))
-        .filter(F.col("key_value").isNotNull())
-        .groupBy("key_value")
+        df.select(*cols)
+        .dropna()
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
-        .select(F.lit(name).alias("table_name"), F.lit(f"unique:{col}").alias("rule"), "key_value", "n")
+        .select(
+            F.lit(name).alias("table_name"),
+            F.lit(f"unique:{rule}").alias("rule"),
+            F.concat_ws("|", *cols).alias("key_value"),
+            "n",
+        )
     )
 
 
@@ -78,10 +84,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(_not_null(name, tables[name], cols))
     for name, cols in UNIQUE.items():
         parts.extend(_unique(name, tables[name], c) for c in cols)
-    pair = F.when(
-        F.col("user_id").isNotNull() & F.col("client_id").isNotNull(), F.concat_ws("|", "user_id", "client_id")
-    )
-    parts.append(_unique("tenant_grants", tables["tenant_grants"], "user_id|client_id", pair))
+    parts.append(_unique("tenant_grants", tables["tenant_grants"], "user_id", "client_id"))
     for (name, col), (target, target_col) in REFERENCES.items():
         parts.append(_reference(name, tables[name], col, tables[target], target_col))
     return reduce(DataFrame.unionByName, parts)

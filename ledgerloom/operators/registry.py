@@ -8,8 +8,9 @@ involve (equal names, or names equal up to case, share it):
 
 * a tenant is linked to the table-name keys of its name and of its stored
   table name;
-* a request is linked to the keys of the names it reads or writes, and to
-  the tenant it addresses by id.
+* a request is linked to the keys of the names it reads or writes, to the
+  tenant it addresses by id, and to the tenant it may create, whose id is the
+  request's own.
 
 Connected components of that graph are independent, so Spark replays each
 component in its own task (``applyInPandas``) in (ts, request_id) order.
@@ -219,11 +220,13 @@ def _edges(tenants: DataFrame, reqs: DataFrame) -> DataFrame:
     tenant_edges = t.select("src", F.concat(F.lit("k:"), derived_table_name("client_name")).alias("dst")).unionByName(
         t.select("src", F.concat(F.lit("k:"), "comments_table_name").alias("dst"))
     )
-    r = reqs.select(F.concat(F.lit("r:"), "request_id").alias("src"), "client_id", "name_key", "new_key")
+    r = reqs.select(F.concat(F.lit("r:"), "request_id").alias("src"), "request_id", "action", "client_id", "name_key", "new_key")
+    creating = r.filter(F.col("action").isin("register_client", "upsert_client"))
     request_edges = (
         r.select("src", F.concat(F.lit("k:"), "name_key").alias("dst"))
         .unionByName(r.select("src", F.concat(F.lit("k:"), "new_key").alias("dst")))
         .unionByName(r.select("src", F.concat(F.lit("t:"), "client_id").alias("dst")))
+        .unionByName(creating.select("src", F.concat(F.lit("t:"), "request_id").alias("dst")))
         .unionByName(r.select("src", F.col("src").alias("dst")))
     )
     return tenant_edges.unionByName(request_edges).filter(F.col("dst").isNotNull())

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import usable
 from ledgerloom.operators.access import users_with_roles
-from ledgerloom.operators.joins import bounded_broadcast
 
 USER_COLUMNS = [
     "user_id",
@@ -30,7 +29,7 @@ GRANT_COLUMNS = ["user_id", "client_id", "created_at"]
 
 
 def _role_ids(roles: DataFrame) -> DataFrame:
-    return bounded_broadcast(roles.select("role_name", "role_id"))
+    return roles.select("role_name", "role_id")
 
 
 def create_users(users: DataFrame, roles: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,12 +121,13 @@ def delete_users(users: DataFrame, grants: DataFrame, requests: DataFrame) -> tu
     reqs = requests.filter(F.col("action") == "delete_user").select("request_id", "ts", "email")
     holders = grants.select("user_id").distinct().withColumn("_has_grants", F.lit(True))
     targets = users.select("user_id", "email").join(holders, "user_id", "left")
-    removable = targets.filter(F.col("_has_grants").isNull()).select("email").distinct()
-    kept = users.join(reqs.select("email").distinct().join(removable, "email", "left_semi"), "email", "left_anti")
+    # Users may share an email; each stays or goes by its own grants.
+    removable = targets.filter(F.col("_has_grants").isNull()).join(reqs.select("email").distinct(), "email", "left_semi")
+    kept = users.join(removable.select("user_id"), "user_id", "left_anti").select(*users.columns)
     reqs = reqs.withColumn("_pos", F.struct("ts", "request_id"))
     firsts = reqs.groupBy("email").agg(F.min("_pos").alias("_first"))
     status = reqs.join(
-        targets.groupBy("email").agg(F.max("_has_grants").alias("_g"), F.count(F.lit(1)).alias("_n")), "email", "left"
+        targets.groupBy("email").agg(F.every(F.coalesce("_has_grants", F.lit(False))).alias("_g"), F.count(F.lit(1)).alias("_n")), "email", "left"
     ).join(firsts, "email", "left")
     outcome = (
         F.when(F.col("_n").isNull(), "not_found")
@@ -143,7 +143,7 @@ def _pairs(requests: DataFrame, action: str, users: DataFrame, tenants: DataFram
         requests.filter(F.col("action") == action)
         .drop("client_id")
         .join(users.select("user_id", "email"), "email", "left")
-        .join(bounded_broadcast(tenants.select("client_id", "client_name")), "client_name", "left")
+        .join(tenants.select("client_id", "client_name"), "client_name", "left")
     )
 
 

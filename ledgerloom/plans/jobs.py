@@ -404,11 +404,11 @@ def latest_comments_view(spark: SparkSession, data_dir: str, out: JobOutput | No
     return stored
 
 
-def _sync(spark: SparkSession, data_dir: str, purge_empty: bool, out: JobOutput | None) -> DataFrame:
+def _sync(spark: SparkSession, data_dir: str, purge_empty: bool, out: JobOutput | None) -> sy.SyncResult:
     out = out or JobOutput.create(spark, "sync_comments_purge_empty" if purge_empty else "sync_comments")
     target = out.path("replica")
     write_table(_t(spark, data_dir, "comment_replica"), target, partition_by=["client_id"])
-    result = sy.sync_comments(
+    return sy.sync_comments(
         spark,
         _t(spark, data_dir, "entry_comments"),
         _t(spark, data_dir, "tenants"),
@@ -416,17 +416,21 @@ def _sync(spark: SparkSession, data_dir: str, purge_empty: bool, out: JobOutput
         out,
         purge_empty=purge_empty,
     )
-    return result.target
 
 
 def sync_comments(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """Snapshot sync into a copy of the stored replica; empty tenants keep stale rows."""
-    return _sync(spark, data_dir, False, out)
+    return _sync(spark, data_dir, False, out).target
 
 
 def sync_comments_purge_empty(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """Snapshot sync that also clears registered tenants without comments."""
-    return _sync(spark, data_dir, True, out)
+    return _sync(spark, data_dir, True, out).target
+
+
+def sync_comments_audit(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Per registered tenant, the log's rows and the replica's after the snapshot sync."""
+    return _sync(spark, data_dir, False, out).audit
 
 
 def ingest_ledger(

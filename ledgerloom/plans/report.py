@@ -20,8 +20,7 @@ from ledgerloom.functions.months import filter_month, month_start, parse_month
 from ledgerloom.functions.ordering import LINE_TEXTS, locale_order
 from ledgerloom.operators.access import effective_access, eligible_users
 from ledgerloom.operators.comments import latest_comment_per_entry
-from ledgerloom.operators.joins import bounded_broadcast, registered
-from ledgerloom.operators.partitioning import spread_if_narrow
+from ledgerloom.operators.joins import registered
 from ledgerloom.operators.ledger import (
     COMMENT_COLUMNS,
     LINE_KEYS,
@@ -51,7 +50,7 @@ def _lines(rows: DataFrame, comments: DataFrame | None, extra_keys: Sequence[str
     of the large sort-based aggregate makes its rows smaller.
     """
     keys = [LINE_KEYS[0], *extra_keys, *LINE_KEYS[1:]]
-    rows = with_line_keys(spread_if_narrow(rows))
+    rows = with_line_keys(rows)
     base = rows.groupBy(*keys).agg(*amount_sums(), *representative_aggs())
     if comments is None:
         return attach_latest_comments(base, None).select(
@@ -98,7 +97,7 @@ def report_totals(report: DataFrame, tenants: DataFrame) -> DataFrame:
         F.sum("actual").alias("total_actual"), F.sum("budget_amount").alias("total_budget")
     )
     return (
-        bounded_broadcast(tenants.select("client_id"))
+        tenants.select("client_id")
         .join(sums, "client_id", "left")
         .select(
             "client_id",
@@ -181,7 +180,7 @@ def statement_rows(
             F.max("k.comment_text").alias("comment_text"),
         )
     )
-    registry = bounded_broadcast(tenants.select("client_id"))
+    registry = tenants.select("client_id")
     rows = sums.join(registry, "client_id", "right").select(
         "client_id",
         F.coalesce("row_type", F.lit("total")).alias("row_type"),
@@ -268,7 +267,7 @@ def report_documents(report: DataFrame, tenants: DataFrame) -> DataFrame:
         F.sum("actual").alias("_ta"),
         F.sum("budget_amount").alias("_tb"),
     )
-    docs = bounded_broadcast(tenants.select("client_id")).join(per_tenant, "client_id", "left")
+    docs = tenants.select("client_id").join(per_tenant, "client_id", "left")
     body = F.struct(
         F.coalesce(F.transform("_lines", lambda x: x["doc"]), F.array()).alias("data"),
         F.coalesce("_ta", F.lit(0)).cast(SUM_MONEY).alias("totalActual"),

@@ -53,8 +53,7 @@ i AS (
 c AS (
   SELECT client_id, parent_account,
          CAST(row_number() OVER (PARTITION BY client_id ORDER BY prefix NULLS LAST,
-              (CASE WHEN prefix IS NULL THEN COALESCE(ordering_id, '') ELSE '' END) COLLATE en,
-              CASE WHEN prefix IS NULL THEN COALESCE(ordering_id, '') ELSE '' END, line_no) AS INTEGER) AS category_no
+              (CASE WHEN prefix IS NULL THEN COALESCE(ordering_id, '') ELSE '' END) COLLATE en, line_no) AS INTEGER) AS category_no
   FROM i WHERE item_no = 1)
 ,
 lines AS (

@@ -3,10 +3,10 @@
 The replica is a Parquet table partitioned by ``client_id``.  A sync stages
 every registered tenant's versions (without ``comment_id``), checks the staged
 count of each tenant against the log, and only then replaces the published
-tenants' partitions; nothing loops over tenants.  With ``purge_empty``,
-registered tenants without versions lose their replica rows too, which needs
-a staged full rewrite because a partition overwrite cannot remove a tenant
-that has no rows to write.
+tenants' partitions.  With ``purge_empty``, registered tenants without
+versions lose their replica rows too: each of their partitions is overwritten
+with no rows, and all others stay as they are.  The audit counts the target
+itself after publishing.
 """
 
 from __future__ import annotations
@@ -40,6 +40,16 @@ def _replica_rows(comments: DataFrame) -> DataFrame:
     return comments.select(*REPLICA_COLUMNS)
 
 
+def _clear_partitions(spark: SparkSession, target: str, tenants: DataFrame) -> None:
+    """Overwrite with no rows those partitions of ``tenants`` that hold rows; one small write for each."""
+    held = spark.read.schema(REPLICA).option("basePath", target).parquet(target)
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    folders = held.select("client_id", folder.alias("folder")).join(tenants.select("client_id"), "client_id", "left_semi")
+    nothing = spark.createDataFrame([], REPLICA).drop("client_id")
+    for row in folders.select("folder").distinct().toLocalIterator():
+        nothing.write.mode("overwrite").parquet(row["folder"])
+
+
 def sync_comments(
     spark: SparkSession,
     comments: DataFrame,
@@ -60,28 +70,30 @@ def sync_comments(
     staged = read_back(spark, staging, REPLICA)
 
     source_counts = source.groupBy("client_id").agg(F.count(F.lit(1)).alias("source_rows"))
-    staged_counts = staged.groupBy("client_id").agg(F.count(F.lit(1)).alias("published_rows"))
-    audit = source_counts.join(staged_counts, "client_id", "full").select(
-        "client_id",
-        F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce("published_rows", F.lit(0)).cast("bigint").alias("published_rows"),
+    staged_counts = staged.groupBy("client_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    mismatched = source_counts.join(staged_counts, "client_id", "full").filter(
+        ~F.col("source_rows").eqNullSafe(F.col("staged_rows"))
     )
-    write_table(audit, work.path("audit"))
-    audit = spark.read.parquet(work.path("audit"))
-    mismatched = audit.filter(F.col("source_rows") != F.col("published_rows")).limit(1).count()
-    if mismatched:
-        raise SyncCountMismatch(f"staged counts differ from the log; see {work.path('audit')}")
+    if not mismatched.isEmpty():
+        raise SyncCountMismatch(f"staged counts differ from the log; see {staging}")
 
+    replace_partitions(staged, target, ["client_id"])
     if purge_empty:
-        current = read_back(spark, target, REPLICA)
-        unregistered = current.join(tenants.select("client_id"), "client_id", "left_anti")
-        full = work.path("full")
-        write_table(unregistered.unionByName(staged), full)
-        write_table(read_back(spark, full, REPLICA), target, partition_by=["client_id"])
-    else:
-        replace_partitions(staged, target, ["client_id"])
+        _clear_partitions(spark, target, tenants.join(source_counts, "client_id", "left_anti"))
 
     published = read_back(spark, target, REPLICA)
+    published_counts = published.groupBy("client_id").agg(F.count(F.lit(1)).alias("published_rows"))
+    audit = tenants.select("client_id").join(source_counts, "client_id", "left").join(published_counts, "client_id", "left")
+    write_table(
+        audit.select(
+            "client_id",
+            F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
+            F.coalesce("published_rows", F.lit(0)).cast("bigint").alias("published_rows"),
+            F.when(F.col("source_rows") > 0, "published").otherwise("skipped").alias("status"),
+        ),
+        work.path("audit"),
+    )
+    audit = spark.read.parquet(work.path("audit"))
     latest_path = f"{target.rstrip('/')}_{LATEST_VIEW}"
     write_table(latest_comments_view(published), latest_path)
     latest = read_back(spark, latest_path, REPLICA)
