@@ -24,20 +24,23 @@ from ledgerloom.sources.sinks import materialize
 CODEWORDS = 128
 # Independent codes: a close pair that one of them separates is nearly always joined by another.
 CODES = 2
-# In standard deviations of a random direction's score: a vector belongs to about 22 of a code's 16384 filters.
-THRESHOLD = 3.0
+# How many of a code's 16384 filters a vector belongs to, on average.
+FILTERS = 22
 _CELL = 1000
 
 
 @lru_cache(maxsize=8)
-def _code(dimensions: int, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """A rotation and the codewords of both halves, the same in every task."""
+def _code(dimensions: int, number: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """A rotation, the codewords of both halves, and the threshold; the same in every task."""
     rng = np.random.default_rng(number)
     rotation = np.linalg.qr(rng.standard_normal((dimensions, dimensions)))[0]
     half = dimensions // 2
     words = [rng.standard_normal((CODEWORDS, n)) for n in (half, dimensions - half)]
     scaled = [w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-12) * np.sqrt(w.shape[1]) for w in words]
-    return rotation, np.hstack(scaled)
+    trial = rng.standard_normal((400, dimensions))
+    trial /= np.linalg.norm(trial, axis=1, keepdims=True)
+    scores = (trial[:, :half] @ scaled[0].T)[:, :, None] + (trial[:, half:] @ scaled[1].T)[:, None, :]
+    return rotation, np.hstack(scaled), float(np.quantile(scores, 1 - FILTERS / CODEWORDS**2))
 
 
 def filters_of(vectors: np.ndarray) -> list[np.ndarray]:
@@ -45,11 +48,11 @@ def filters_of(vectors: np.ndarray) -> list[np.ndarray]:
     found: list[list[np.ndarray]] = [[] for _ in vectors]
     half = vectors.shape[1] // 2
     for number in range(CODES):
-        rotation, words = _code(vectors.shape[1], number)
+        rotation, words, threshold = _code(vectors.shape[1], number)
         turned = vectors @ rotation
         left, right = turned[:, :half] @ words[:, :half].T, turned[:, half:] @ words[:, half:].T
         for filters, a, b in zip(found, left, right):
-            bar = min(THRESHOLD, a.max() + b.max())
+            bar = min(threshold, a.max() + b.max())
             first = np.flatnonzero(a + b.max() >= bar)  # only these can reach the threshold with some right half
             i, j = np.nonzero(a[first, None] + b[None, :] >= bar)
             filters.append((number * CODEWORDS + first[i]) * CODEWORDS + j)
