@@ -20,7 +20,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerloom.llm.encoding import ID_BYTES, default_tokenizer, encoder
@@ -149,5 +148,15 @@ def pack_documents(docs: DataFrame, max_tokens: int = 1024, tokenizer: str | Non
 
     Returns ``PIECES`` with ``sequence_id`` and ``offset``.  An empty table gives no rows.
     """
-    pieces = token_pieces(docs, max_tokens, tokenizer).withColumn("loss_tokens", F.col("length"))
-    return pack_examples(pieces, "length", "loss_tokens", max_tokens).drop("loss_tokens")
+    limits = np.array([max_tokens, max_tokens, max_tokens], dtype=np.int64)
+    cut = partial(_cut, max_tokens=max_tokens, path=tokenizer or default_tokenizer(), end_id=0)
+    # Both steps in one Python process: the pieces don't travel, and memory is needed once.
+    return with_library(docs.select("doc_id", "text")).mapInArrow(
+        partial(_cut_and_pack, cut=cut, limits=limits), f"{PIECES}, sequence_id long, offset long"
+    )
+
+
+def _cut_and_pack(batches: Iterator[pa.RecordBatch], cut, limits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    frames = (batch.to_pandas() for batch in cut(batches))
+    for frame in _pack(frames, "length", "length", limits):
+        yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
