@@ -14,16 +14,10 @@ outcomes need running counts in event order, which is a window per entry.
 
 from __future__ import annotations
 
-import bisect
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.tasks import ship_by_value
-
-ship_by_value(__name__)
 
 OPS = ("add", "revise", "delete")
 # Author stored on a revision, whoever sent it.
@@ -70,18 +64,22 @@ def resolve_feed_tenants(feed: DataFrame, tenants: DataFrame) -> DataFrame:
     )
 
 
-def validate_changes(feed: DataFrame, tenants: DataFrame) -> DataFrame:
+def validate_changes(feed: DataFrame, tenants: DataFrame, *, refuse_whitespace: bool = False) -> DataFrame:
     """Distinct changes with ``op_norm``, resolved ``client_id`` and ``reject_reason``.
 
     The first reason that applies: ``bad_op``, ``missing_field``,
-    ``unknown_client``.  Whitespace-only text is accepted.
+    ``unknown_client``.  Whitespace-only text is accepted unless
+    ``refuse_whitespace`` makes it a missing field.
     """
     df = distinct_changes(feed).withColumn("op_norm", F.lower(_unicode_trim("op")))
     df = resolve_tenant_names(df, tenants)
     base_missing = is_blank("client_name") | is_blank("entry_id")
+    no_text = is_blank("comment_text")
+    if refuse_whitespace:
+        no_text = no_text | (_unicode_trim("comment_text") == "")
     missing = (
-        F.when(F.col("op_norm") == "add", base_missing | is_blank("comment_text") | is_blank("created_by"))
-        .when(F.col("op_norm") == "revise", base_missing | is_blank("comment_text"))
+        F.when(F.col("op_norm") == "add", base_missing | no_text | is_blank("created_by"))
+        .when(F.col("op_norm") == "revise", base_missing | no_text)
         .otherwise(base_missing)
     )
     reason = (
@@ -104,21 +102,27 @@ def _accepted(validated: DataFrame) -> DataFrame:
     )
 
 
-def appended_versions(accepted: DataFrame) -> DataFrame:
-    """The version each accepted add or revise appends, with its order key."""
+def appended_versions(accepted: DataFrame, *, keep_author: bool = False) -> DataFrame:
+    """The version each accepted add or revise appends, with its order key.
+
+    A revision is signed ``REVISION_AUTHOR``; with ``keep_author``, by its sender if it names one.
+    """
+    reviser = F.lit(REVISION_AUTHOR)
+    if keep_author:
+        reviser = F.when(is_blank("created_by"), reviser).otherwise(F.col("created_by"))
     return accepted.filter(F.col("op") != "delete").select(
         F.col("change_id").alias("comment_id"),
         "client_id",
         "entry_id",
         "comment_text",
-        F.when(F.col("op") == "revise", F.lit(REVISION_AUTHOR)).otherwise(F.col("created_by")).alias("created_by"),
+        F.when(F.col("op") == "revise", reviser).otherwise(F.col("created_by")).alias("created_by"),
         F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
         F.struct("ts", "change_id").alias("_pos"),
     )
 
 
-def apply_changes(comments: DataFrame, validated: DataFrame) -> DataFrame:
+def apply_changes(comments: DataFrame, validated: DataFrame, *, keep_author: bool = False) -> DataFrame:
     """The comment log after applying every accepted change."""
     accepted = _accepted(validated)
     last_delete = (
@@ -127,7 +131,7 @@ def apply_changes(comments: DataFrame, validated: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("ts", "change_id")).alias("_last_delete"))
     )
     kept_stored = comments.select(*LOG_COLUMNS).join(last_delete, ["client_id", "entry_id"], "left_anti")
-    appended = appended_versions(accepted).join(last_delete, ["client_id", "entry_id"], "left")
+    appended = appended_versions(accepted, keep_author=keep_author).join(last_delete, ["client_id", "entry_id"], "left")
     kept_new = appended.filter(F.col("_last_delete").isNull() | (F.col("_pos") > F.col("_last_delete"))).select(
         *LOG_COLUMNS
     )
@@ -215,20 +219,29 @@ def _single_op(batch: DataFrame, op: str) -> DataFrame:
     return batch.withColumn("op", F.lit(op))
 
 
-def append_comments(comments: DataFrame, batch: DataFrame, tenants: DataFrame) -> tuple[DataFrame, DataFrame]:
+def append_comments(
+    comments: DataFrame, batch: DataFrame, tenants: DataFrame, *, refuse_whitespace: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Add a version per request (entry, text and author required).
 
     ``batch`` has the feed's columns; ``op`` is ignored.  Returns (log after,
     outcome per request).
     """
-    validated = validate_changes(_single_op(batch, "add"), tenants)
+    validated = validate_changes(_single_op(batch, "add"), tenants, refuse_whitespace=refuse_whitespace)
     return apply_changes(comments, validated), change_outcomes(comments, validated)
 
 
-def revise_comments(comments: DataFrame, batch: DataFrame, tenants: DataFrame) -> tuple[DataFrame, DataFrame]:
+def revise_comments(
+    comments: DataFrame,
+    batch: DataFrame,
+    tenants: DataFrame,
+    *,
+    refuse_whitespace: bool = False,
+    keep_author: bool = False,
+) -> tuple[DataFrame, DataFrame]:
     """Append a revision per request: ``created`` when the entry had no version, else ``revised``."""
-    validated = validate_changes(_single_op(batch, "revise"), tenants)
-    return apply_changes(comments, validated), change_outcomes(comments, validated)
+    validated = validate_changes(_single_op(batch, "revise"), tenants, refuse_whitespace=refuse_whitespace)
+    return apply_changes(comments, validated, keep_author=keep_author), change_outcomes(comments, validated)
 
 
 def delete_comments(comments: DataFrame, batch: DataFrame, tenants: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -242,57 +255,62 @@ def rejected_changes(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("reject_reason").isNotNull()).drop("op_norm", "matches")
 
 
-_LATE_SCHEMA = "change_id string, entry_id string, newer_count bigint, lag_seconds bigint"
-
-
-def _overtaken(batches):
-    """Count, per change, earlier arrivals of the same entry with a newer time.
+def _before(df: DataFrame, keys: list[str], time: str, order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same keys that come earlier in ``order``.
 
-    Rows arrive sorted by (entry, arrival order), in Arrow batches.  For the
-    current entry a sorted list of the event times seen so far answers each
-    count by binary search; the list is reset when the entry changes, so
-    memory holds one entry's times, never whole rows or other entries.
+    ``order`` begins with ``time`` (microseconds).  Sums run within each hour and
+    are carried over the hours' totals, so a hot key is spread over many tasks.
     """
-    key, seen = None, []
-    for pdf in batches:
-        out_id, out_entry, out_n, out_lag = [], [], [], []
-        rows = zip(pdf["_tenant_key"], pdf["entry_id"], pdf["change_id"], pdf["ts_us"], pdf["arrived_us"])
-        for tenant, entry, change, ts, arrived in rows:
-            if (tenant, entry) != key:
-                key, seen = (tenant, entry), []
-            newer = len(seen) - bisect.bisect_right(seen, ts)
-            bisect.insort(seen, ts)
-            if newer:
-                out_id.append(change)
-                out_entry.append(entry)
-                out_n.append(newer)
-                out_lag.append((arrived - ts) // 1_000_000)
-        if not out_id:
-            continue
-        yield pd.DataFrame(
-            {"change_id": out_id, "entry_id": out_entry, "newer_count": out_n, "lag_seconds": out_lag},
-            columns=["change_id", "entry_id", "newer_count", "lag_seconds"],
-        ).astype({"newer_count": "int64", "lag_seconds": "int64"})
+    hour = F.floor(F.col(time) / 3_600_000_000)
+    df = df.withColumn("_value", value).withColumn("_hour", hour)
+    within = Window.partitionBy(*keys, "_hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = df.groupBy(*keys, "_hour").agg(F.sum("_value").alias("_total"))
+    hours = hours.select(*keys, "_hour", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried"))
+    return (
+        df.withColumn("_within", F.coalesce(F.sum("_value").over(within), F.lit(0)))
+        .join(hours, [*keys, "_hour"])
+        .withColumn(name, F.col("_carried") + F.col("_within"))
+        .drop("_value", "_hour", "_total", "_carried", "_within")
+    )
 
 
 def feed_late_changes(feed: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change of the same entry.
 
-    An entry is (lower-cased tenant name, entry id).  Rows are hash
-    partitioned by entry and sorted by arrival inside each partition; one
-    pass per partition counts the overtaking changes, never pairing them.
+    An entry is (lower-cased tenant name, entry id).  Changes are never paired.
+    Each gets its rank by event time within the entry, and two ranks differ first
+    in one binary digit: the newer change has a 1 there, the older a 0, and all
+    digits above are equal.  So for every digit that is 0, the earlier arrivals
+    with the same digits above and a 1 there are the newer ones, a running count.
+    An entry with n changes takes log2(n) such counts.
     """
-    keys = ["_tenant_key", "entry_id"]
+    entry = ["_tenant_key", "entry_id"]
     df = (
         distinct_changes(feed)
-        .filter(F.col("client_name").isNotNull() & F.col("entry_id").isNotNull())
+        .filter("client_name is not null and entry_id is not null and ts is not null and arrived_at is not null")
         .select(
             "change_id",
             "entry_id",
             F.lower("client_name").alias("_tenant_key"),
-            F.unix_micros("ts").alias("ts_us"),
-            F.unix_micros("arrived_at").alias("arrived_us"),
+            F.unix_micros("ts").alias("_ts"),
+            F.unix_micros("arrived_at").alias("_arrived"),
         )
     )
-    ordered = df.repartition(*keys).sortWithinPartitions(*keys, "arrived_us", "change_id")
-    return ordered.mapInPandas(_overtaken, _LATE_SCHEMA)
+    several = df.groupBy(*entry).agg(F.count(F.lit(1)).alias("_changes")).filter("_changes > 1")
+    # Of changes with equal times the earlier arrival ranks lower, so it never counts as newer.
+    ranked = _before(df.join(several, entry), entry, "_ts", ["_ts", "_arrived", "change_id"], F.lit(1), "_rank")
+    digits = ranked.withColumn("_digit", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.col("_changes") - 1)) - 1)))
+    digits = digits.withColumn("_above", F.expr("shiftright(_rank, _digit + 1)")).withColumn(
+        "_one", F.expr("shiftright(_rank, _digit) & 1")
+    )
+    counted = _before(
+        digits, [*entry, "_digit", "_above"], "_arrived", ["_arrived", "change_id"], F.col("_one"), "_newer"
+    )
+    lag = F.col("_arrived") - F.col("_ts")
+    return (
+        counted.filter("_one = 0 and _newer > 0")
+        .groupBy("change_id", "entry_id", F.floor(lag / 1_000_000).alias("lag_seconds"))
+        .agg(F.sum("_newer").alias("newer_count"))
+        .select("change_id", "entry_id", "newer_count", "lag_seconds")
+    )

@@ -335,17 +335,25 @@ def inactive_user_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_report(
-    spark: SparkSession, data_dir: str, month: str | None = DEFAULT_MONTH, policy: str = "admin_or_grant"
+    spark: SparkSession,
+    data_dir: str,
+    month: str | None = DEFAULT_MONTH,
+    policy: str = "admin_or_grant",
+    user_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    report, tenants = _report(spark, data_dir, month)
-    return rp.user_report(
-        report,
-        _t(spark, data_dir, "app_users"),
-        _t(spark, data_dir, "access_roles"),
-        _t(spark, data_dir, "tenant_grants"),
-        tenants,
-        policy,
+    """The monthly report as each active user may see it.
+
+    With ``user_ids``, only for those users, and only their tenants are reported.
+    """
+    users, roles = _t(spark, data_dir, "app_users"), _t(spark, data_dir, "access_roles")
+    grants, tenants = _t(spark, data_dir, "tenant_grants"), _t(spark, data_dir, "tenants")
+    if user_ids is not None:
+        users = users.filter(F.col("user_id").isin(list(user_ids)))
+        tenants = tenants.join(_effective_access(users, roles, grants, tenants, policy), "client_id", "left_semi")
+    report = rp.financial_report(
+        _t(spark, data_dir, "ledger_lines"), _t(spark, data_dir, "entry_comments"), tenants, month
     )
+    return rp.user_report(report, users, roles, grants, tenants, policy)
 
 
 # --- comment changes ----------------------------------------------------------
@@ -436,10 +444,10 @@ def sync_comments_audit(spark: SparkSession, data_dir: str, out: JobOutput | Non
 def ingest_ledger(
     spark: SparkSession, data_dir: str, clients: Sequence[str] | None = None, out: JobOutput | None = None
 ) -> DataFrame:
-    """Load the ledger with its declared schema into a table partitioned by tenant."""
+    """Load the ledger with its declared schema into a table partitioned by tenant, each file in date order."""
     out = out or JobOutput.create(spark, "ingest_ledger")
     df = read_table(spark, data_dir, "ledger_lines", clients=clients, verify=True)
-    write_table(df, out.path("ledger"), partition_by=["client_id"])
+    write_table(df, out.path("ledger"), partition_by=["client_id"], sort_by=["txn_date"])
     return read_back(spark, out.path("ledger"), LEDGER)
 
 

@@ -39,6 +39,7 @@ from ledgerloom.operators.statement import (
     with_variance,
 )
 from ledgerloom.schemas import REPORT_COLUMNS, SUM_MONEY
+from ledgerloom.sources.sinks import materialize
 
 
 def _lines(rows: DataFrame, comments: DataFrame | None, extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -301,23 +302,14 @@ def tenant_month_totals(ledger: DataFrame, tenants: DataFrame) -> DataFrame:
     """Totals and line counts per registered tenant and month, zero-filled.
 
     Months span the first to the last dated month of registered tenants.  The
-    two bounds are one aggregate row; every tenant then gets the months of
-    that span from a generator, so no join produces the grid.
+    ledger is read once, into a written table with a row per tenant and month.
+    Its bounds are one aggregate row; every tenant then gets the months of that
+    span from a generator, so no join produces the grid.
     """
     rows = registered(ledger, tenants).filter(F.col("txn_date").isNotNull()).withColumn(
         "month_start", month_start("txn_date")
     )
-    bounds = rows.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).first()
-    schema = "client_id string, month_start date, total_actual decimal(28,2), total_budget decimal(28,2), line_count bigint"
-    if bounds is None or bounds["lo"] is None:
-        return tenants.sparkSession.createDataFrame([], schema)
-    grid = tenants.select(
-        "client_id",
-        F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("interval 1 month"))).alias(
-            "month_start"
-        ),
-    )
-    lines = (
+    totals = (
         with_line_keys(rows)
         .groupBy("client_id", "month_start", *LINE_KEYS[1:])
         .agg(*amount_sums())
@@ -328,6 +320,17 @@ def tenant_month_totals(ledger: DataFrame, tenants: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("line_count"),
         )
     )
+    lines = materialize(totals, "tenant-months")
+    bounds = lines.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).first()
+    schema = "client_id string, month_start date, total_actual decimal(28,2), total_budget decimal(28,2), line_count bigint"
+    if bounds is None or bounds["lo"] is None:
+        return tenants.sparkSession.createDataFrame([], schema)
+    grid = tenants.select(
+        "client_id",
+        F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("interval 1 month"))).alias(
+            "month_start"
+        ),
+    )
     return grid.join(lines, ["client_id", "month_start"], "left").select(
         "client_id",
         "month_start",

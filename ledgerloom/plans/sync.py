@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.comments import latest_comments_view
 from ledgerloom.operators.joins import registered
 from ledgerloom.schemas import REPLICA
-from ledgerloom.sources.sinks import JobOutput, read_back, replace_partitions, write_table
+from ledgerloom.sources.sinks import JobOutput, clear_partitions, read_back, replace_partitions, write_table
 
 REPLICA_COLUMNS = REPLICA.fieldNames()
 LATEST_VIEW = "latest_comments"
@@ -40,16 +40,6 @@ def _replica_rows(comments: DataFrame) -> DataFrame:
     return comments.select(*REPLICA_COLUMNS)
 
 
-def _clear_partitions(spark: SparkSession, target: str, tenants: DataFrame) -> None:
-    """Overwrite with no rows those partitions of ``tenants`` that hold rows; one small write for each."""
-    held = spark.read.schema(REPLICA).option("basePath", target).parquet(target)
-    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-    folders = held.select("client_id", folder.alias("folder")).join(tenants.select("client_id"), "client_id", "left_semi")
-    nothing = spark.createDataFrame([], REPLICA).drop("client_id")
-    for row in folders.select("folder").distinct().toLocalIterator():
-        nothing.write.mode("overwrite").parquet(row["folder"])
-
-
 def sync_comments(
     spark: SparkSession,
     comments: DataFrame,
@@ -79,7 +69,8 @@ def sync_comments(
 
     replace_partitions(staged, target, ["client_id"])
     if purge_empty:
-        _clear_partitions(spark, target, tenants.join(source_counts, "client_id", "left_anti"))
+        held = spark.read.schema(REPLICA).parquet(target)
+        clear_partitions(held, tenants.join(source_counts, "client_id", "left_anti"), "client_id")
 
     published = read_back(spark, target, REPLICA)
     published_counts = published.groupBy("client_id").agg(F.count(F.lit(1)).alias("published_rows"))

@@ -13,6 +13,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -65,6 +66,7 @@ def write_table(
     path: str,
     *,
     partition_by: list[str] | None = None,
+    sort_by: list[str] | None = None,
     mode: str = "overwrite",
     fmt: str = "parquet",
 ) -> None:
@@ -72,9 +74,12 @@ def write_table(
 
     Rows are rebalanced on the partition keys first, so each task writes few
     folders, while adaptive execution splits a hot tenant over several tasks
-    instead of sending it to one.
+    instead of sending it to one.  With ``sort_by``, the rows of each file are
+    in that order, so filters on those columns skip row groups.
     """
     out = df.hint("rebalance", *partition_by) if partition_by else df
+    if sort_by:
+        out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = out.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -93,6 +98,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
     )
 
 
+def clear_partitions(table: DataFrame, keys: DataFrame, column: str) -> None:
+    """Overwrite with no rows those partitions of ``table`` whose ``column`` is in ``keys``; one small write for each.
+
+    ``table`` is a Parquet table partitioned by ``column`` alone, as read.
+    """
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    folders = table.select(column, folder.alias("folder")).join(keys.select(column), column, "left_semi")
+    nothing = table.sparkSession.createDataFrame([], table.schema).drop(column)
+    for row in folders.select("folder").distinct().toLocalIterator():
+        nothing.write.mode("overwrite").parquet(row["folder"])
+
+
 def read_back(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet"
 ) -> DataFrame:

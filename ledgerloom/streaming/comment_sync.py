@@ -8,10 +8,11 @@ Each micro-batch, in ``foreachBatch``:
 1. validates and resolves the tenant (``operators.changes``), writing refused
    changes to a quarantine folder with their reason;
 2. appends the batch's new versions and its deletes (tombstones) to the
-   state, one folder per batch id, so a replayed batch rewrites its own
-   folder instead of applying twice;
-3. republishes the replica partitions of every tenant the batch touched,
-   clearing tenants left without versions.
+   state, one folder per tenant and batch id, so a replayed batch rewrites its
+   own folders instead of applying twice;
+3. reads the state of the tenants that the batch touched and republishes their
+   replica partitions, clearing those left without versions.  The state and
+   the replica of other tenants are neither read nor written.
 
 The current log is always "stored and appended versions not removed by a
 later delete of the same entry", so a late change takes its place by event
@@ -26,11 +27,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from ledgerloom.schemas import simple_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.operators import changes as ch
-from ledgerloom.schemas import REPLICA
-from ledgerloom.sources.sinks import read_back, replace_partitions, write_table
+from ledgerloom.schemas import REPLICA, simple_schema
+from ledgerloom.sources.sinks import clear_partitions, read_back, replace_partitions, write_table
 
 VERSION_SCHEMA = simple_schema(
     "comment_id string, client_id string, entry_id string, comment_text string, created_by string, "
@@ -77,21 +78,33 @@ def initialise(spark: SparkSession, state: SyncState, stored_log: DataFrame) ->
         F.lit(None).cast("timestamp").alias("pos_ts"),
         F.lit(None).cast("string").alias("pos_id"),
     )
-    write_table(rows, f"{state.versions}/batch_id={STORED_BATCH}")
-    empty = spark.createDataFrame([], TOMBSTONE_SCHEMA).drop("batch_id")
-    write_table(empty, f"{state.tombstones}/batch_id={STORED_BATCH}")
+    _append(rows, state.versions, STORED_BATCH)
+    _append(spark.createDataFrame([], TOMBSTONE_SCHEMA), state.tombstones, STORED_BATCH)
 
 
-def current_log(spark: SparkSession, state: SyncState, before_batch: int | None = None) -> DataFrame:
-    """Versions not removed by a later delete of the same entry.
+def _append(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows by tenant; writing the same batch again replaces them."""
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["client_id", "batch_id"])
+
+
+def _state_rows(
+    spark: SparkSession, path: str, schema: StructType, before_batch: int | None, clients: list[str] | None
+) -> DataFrame:
+    rows = read_back(spark, path, schema)
+    if before_batch is not None:
+        rows = rows.filter(F.col("batch_id") <= before_batch)
+    return rows if clients is None else rows.filter(F.col("client_id").isin(clients))
+
+
+def current_log(
+    spark: SparkSession, state: SyncState, before_batch: int | None = None, clients: list[str] | None = None
+) -> DataFrame:
+    """Versions not removed by a later delete of the same entry; of ``clients`` only, when given.
 
     Stored versions (no position) are removed by any delete of their entry.
     """
-    versions = read_back(spark, state.versions, VERSION_SCHEMA)
-    tombs = read_back(spark, state.tombstones, TOMBSTONE_SCHEMA)
-    if before_batch is not None:
-        versions = versions.filter(F.col("batch_id") <= before_batch)
-        tombs = tombs.filter(F.col("batch_id") <= before_batch)
+    versions = _state_rows(spark, state.versions, VERSION_SCHEMA, before_batch, clients)
+    tombs = _state_rows(spark, state.tombstones, TOMBSTONE_SCHEMA, before_batch, clients)
     last = tombs.groupBy("client_id", "entry_id").agg(F.max(F.struct("pos_ts", "pos_id")).alias("_last"))
     joined = versions.join(last, ["client_id", "entry_id"], "left")
     pos = F.struct(F.col("pos_ts"), F.col("pos_id"))
@@ -100,16 +113,14 @@ def current_log(spark: SparkSession, state: SyncState, before_batch: int | None
 
 
 def _publish(spark: SparkSession, state: SyncState, touched: DataFrame, batch_id: int) -> None:
-    log = current_log(spark, state, before_batch=batch_id)
-    fresh = log.join(touched, "client_id", "left_semi").select(*REPLICA.fieldNames())
-    emptied = touched.join(log.select("client_id").distinct(), "client_id", "left_anti").limit(1).count()
-    if not emptied:
-        replace_partitions(fresh, state.replica, ["client_id"])
+    # Tenant ids are the names of the replica's folders, which the driver lists anyway.
+    clients = [row["client_id"] for row in touched.collect()]
+    if not clients:
         return
-    staged = f"{state.staging}/batch_id={batch_id}"
-    kept = read_back(spark, state.replica, REPLICA).join(touched, "client_id", "left_anti")
-    write_table(kept.unionByName(fresh), staged)
-    write_table(read_back(spark, staged, REPLICA), state.replica, partition_by=["client_id"])
+    log = current_log(spark, state, before_batch=batch_id, clients=clients)
+    replace_partitions(log.select(*REPLICA.fieldNames()), state.replica, ["client_id"])
+    held = spark.read.schema(REPLICA).parquet(state.replica).filter(F.col("client_id").isin(clients))
+    clear_partitions(held, touched.join(log, "client_id", "left_anti"), "client_id")
 
 
 def apply_batch(spark: SparkSession, state: SyncState, tenants: DataFrame, batch: DataFrame, batch_id: int) -> None:
@@ -128,11 +139,9 @@ def apply_batch(spark: SparkSession, state: SyncState, tenants: DataFrame, batch
     deletes = accepted.filter(F.col("op_norm") == "delete").select(
         "client_id", "entry_id", F.col("ts").alias("pos_ts"), F.col("change_id").alias("pos_id")
     )
-    write_table(appended, f"{state.versions}/batch_id={batch_id}")
-    write_table(deletes, f"{state.tombstones}/batch_id={batch_id}")
-    touched = accepted.select("client_id").distinct()
-    if touched.limit(1).count():
-        _publish(spark, state, touched, batch_id)
+    _append(appended, state.versions, batch_id)
+    _append(deletes, state.tombstones, batch_id)
+    _publish(spark, state, accepted.select("client_id").distinct(), batch_id)
 
 
 def start_comment_sync(

@@ -5,11 +5,12 @@ Feed rows are made up for the tests.
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import changes as ch
-from ledgerloom.schemas import COMMENT_FEED
+from ledgerloom.schemas import COMMENT_FEED, COMMENTS
 from ledgerloom.streaming import comment_sync as cs
 from ledgerloom.streaming.sources import stream_table
 from ledgerloom.sources.sinks import write_table
@@ -136,9 +137,67 @@ def test_late_changes_count_overtakers(spark):
     assert late == {"c": ("e1", 1, -480), "f": ("e1", 1, -780), "d": ("e1", 4, 2100)}
 
 
-def test_hot_entry_outcomes_match_sequential_replay(spark):
-    import random
+def test_late_changes_of_a_hot_entry_match_comparing_all(spark):
+    rng = random.Random(3)
+    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+
+    def at(minutes):
+        return base + dt.timedelta(minutes=minutes)
+
+    # Made-up feed: one entry with most changes, ties in both times, and a few small entries.
+    rows = []
+    for i in range(500):
+        entry = "hot" if i % 10 else f"e{i % 70}"
+        happened = rng.randrange(0, 900, 3)
+        rows.append((f"h{i:04d}", "revise", "Acme Corp", entry, "t", "u", at(happened), at(happened + rng.randrange(0, 300, 5))))
+    late = ch.feed_late_changes(spark.createDataFrame(rows, COMMENT_FEED))
+    want = {}
+    for cid, _, _, entry, _, _, ts, arrived in rows:
+        newer = sum(1 for r in rows if r[3] == entry and r[6] > ts and (r[7], r[0]) < (arrived, cid))
+        if newer:
+            want[cid] = (newer, int((arrived - ts).total_seconds()))
+    assert {r.change_id: (r.newer_count, r.lag_seconds) for r in late.collect()} == want
+
+
+def test_revisions_may_keep_their_author_and_refuse_white_space(spark):
+    _, comments, tenants = tables(spark)
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    batch = spark.createDataFrame(
+        [(i, "", "Acme Corp", "e50", text, by, at, at) for i, text, by in [("r1", "x", "u7"), ("r2", " \t", "u7"), ("r3", "y", None)]],
+        COMMENT_FEED,
+    )
+    log, outcomes = ch.revise_comments(comments, batch, tenants, refuse_whitespace=True, keep_author=True)
+    assert {r.comment_id: r.created_by for r in log.filter("entry_id = 'e50'").collect()} == {"r1": "u7", "r3": "User"}
+    assert {r.change_id: r.reject_reason for r in outcomes.collect()} == {"r1": None, "r2": "missing_field", "r3": None}
+    log, _ = ch.revise_comments(comments, batch, tenants)
+    assert {r.comment_id: r.created_by for r in log.filter("entry_id = 'e50'").collect()} == dict.fromkeys(["r1", "r2", "r3"], "User")
+
+
+def test_a_batch_writes_only_the_tenants_it_touches(spark, tmp_path):
+    at = dt.datetime(2024, 5, 1)
+    tenants = spark.createDataFrame([("a", "Able"), ("b", "Best"), ("c", "Cove")], "client_id string, client_name string")
+    log = spark.createDataFrame([(f"k{c}", c, "e1", "x", "u", at, at) for c in "abc"], COMMENTS)
+    state = cs.SyncState(root=str(tmp_path / "state"), replica=str(tmp_path / "replica"))
+    write_table(log.drop("comment_id"), state.replica, partition_by=["client_id"])
+    cs.initialise(spark, state, log)
+
+    def files(client):
+        return sorted(str(f) for f in tmp_path.glob(f"*/**/client_id={client}/**/*.parquet"))
+
+    before = {c: files(c) for c in "abc"}
+    # Made-up changes: one tenant loses its only comment, another gains one.
+    changes = [("x1", "delete", "able", "e1", None, None, at, at), ("x2", "add", "Best", "e2", "y", "u", at, at)]
+    for _ in range(2):  # a repeated batch changes nothing more
+        cs.apply_batch(spark, state, tenants, spark.createDataFrame(changes, COMMENT_FEED), 0)
+        replica = spark.read.parquet(state.replica)
+        assert sorted((r.client_id, r.entry_id) for r in replica.collect()) == [("b", "e1"), ("b", "e2"), ("c", "e1")]
+        assert sorted(r.comment_id for r in cs.current_log(spark, state).collect()) == ["kb", "kc", "x2"]
+    assert files("c") == before["c"] and files("b") != before["b"]
+    scan = cs.current_log(spark, state, clients=["b"])
+    assert scan.count() == 2
 
+
+def test_hot_entry_outcomes_match_sequential_replay(spark):
     rng = random.Random(7)
     base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
     # Made-up feed: one hot entry with many changes, several per hour, plus ties in time.

@@ -8,6 +8,7 @@ from ledgerloom.operators.quality import _unique
 from ledgerloom.operators.statement import order_statement
 from ledgerloom.operators.tenants import list_tenants, search_tenants
 from ledgerloom.operators.users import delete_users
+from ledgerloom.plans import jobs
 from ledgerloom.schemas import TABLES
 
 T = dt.datetime(2024, 1, 1)
@@ -97,3 +98,11 @@ def test_access_policies_and_filters(spark):
     assert [r.client_id for r in list_tenants(tenants, active_only=True).collect()] == ["t1"]
     assert [r.client_id for r in search_tenants(tenants, "ACM").collect()] == ["t1"]
     assert [r.client_id for r in search_tenants(tenants, "Beta", exact=True).collect()] == ["t2"]
+
+
+def test_a_users_report_covers_that_users_tenants_only(spark, small_dir):
+    everyone = jobs.user_report(spark, small_dir).select("user_id", "client_id", "line_no", "actual").collect()
+    some = sorted({r.user_id for r in everyone})[:2]
+    chosen = jobs.user_report(spark, small_dir, user_ids=some).select("user_id", "client_id", "line_no", "actual").collect()
+    assert chosen and sorted(chosen) == sorted(r for r in everyone if r.user_id in some)
+    assert jobs.user_report(spark, small_dir, user_ids=[]).isEmpty()

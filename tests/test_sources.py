@@ -16,6 +16,9 @@ def test_ingested_ledger_is_partitioned_and_pruned(spark, small_dir):
     loaded = jobs.ingest_ledger(spark, small_dir, out=out)
     assert loaded.count() == read_table(spark, small_dir, "ledger_lines").count()
     some = [r.client_id for r in loaded.select("client_id").distinct().limit(2).collect()]
+    for row in loaded.select(F.col("_metadata.file_path").alias("file")).distinct().limit(5).collect():
+        dates = [r.txn_date for r in spark.read.parquet(row["file"]).filter("txn_date is not null").coalesce(1).collect()]
+        assert dates == sorted(dates)
     # The loaded table is a folder partitioned by client_id: reading it as a
     # data folder with a tenant choice prunes to those partitions.
     pruned = spark.read.schema(LEDGER).parquet(out.path("ledger")).filter(F.col("client_id").isin(some))
