@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+import sys
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -31,8 +32,9 @@ def _pieces(text: str | None) -> list[str]:
     """``text`` cut before single spaces and around single line breaks that stand between words."""
     if not text:
         return []
-    if "\0" not in text and len(text.split()) == text.count(" ") + text.count("\n") + 1:
-        # All white space is single spaces and line breaks.
+    words = text.split()
+    if "\0" not in text and sum(map(len, words)) + len(words) - 1 == len(text):
+        # Every white-space character stands alone between two words.
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
     return _BORDER.split(text)
 
@@ -45,7 +47,7 @@ def _byte_characters() -> dict[int, int]:
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, dtype=ID_BYTES).tobytes() if sys.byteorder == "big" else array("I", ids).tobytes()
 
 
 class TextEncoder:

@@ -6,6 +6,7 @@ columns whose names clash with those the operators add.
 
 import base64
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -56,6 +57,14 @@ def test_pieces_of_a_text_encode_like_the_whole():
         assert found == _ids(text)[:-1].tobytes(), text
 
 
+def test_any_mix_of_white_space_encodes_like_the_whole():
+    rng = random.Random(5)
+    parts = [" ", " ", "  ", "\n", "\t", "\x1d", "\u3000", "a", "B", "é", "1", ".", "'s", "漢", "<|endoftext|>"]
+    texts = ["a\tb\n\nc"] + ["".join(rng.choices(parts, k=rng.randrange(1, 30))) for _ in range(3000)]
+    for text, found in zip(texts, encoder(default_tokenizer()).encode(texts)):
+        assert found == _ids(text)[:-1].tobytes(), text
+
+
 def test_shards_are_contiguous_and_near_equal(docs, none):
     found = sorted(map(tuple, sharding.shard_by_bytes(docs, 3).collect()))
     sizes = [len((t or "").encode()) + 1 for t in TEXTS]
