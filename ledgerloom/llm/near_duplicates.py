@@ -62,13 +62,13 @@ def registers_of(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def bands_of(registers: np.ndarray) -> np.ndarray:
-    """One key per band that has a used register."""
+def bands_of(registers: np.ndarray) -> pa.Array:
+    """One key per band, null for a band without a used register."""
     bands = registers[: len(registers) // BAND * BAND].reshape(-1, BAND).astype(np.uint64)
     keys = np.arange(len(bands), dtype=np.uint64)
     for k in range(BAND):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, k])
-    return keys[(bands != _EMPTY).any(axis=1)].view(np.int64)
+    return pa.array(keys.view(np.int64), mask=(bands == _EMPTY).all(axis=1))
 
 
 def may_reach(least: float, a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -99,12 +99,19 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.array([None if r is None else r.tobytes() for r in sketches], pa.binary()),
-                pa.array([None if r is None else bands_of(r) for r in sketches], pa.list_(pa.int64())),
+                _lists([None if r is None else bands_of(r) for r in sketches]),
             ],
             names=["doc_id", "n_shingles", "words", "registers", "bands"],
         )
 
 
+def _lists(bands: list[pa.Array | None]) -> pa.Array:
+    """A column of the given lists."""
+    begins = np.cumsum([0, *(0 if b is None else len(b) for b in bands)])
+    offsets = pa.array(begins, pa.int32(), mask=np.array([b is None for b in bands] + [False]))
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays([pa.array([], pa.int64()), *(b for b in bands if b is not None)]))
+
+
 def _promising(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose registers don't rule out the threshold."""
     for batch in batches:
@@ -196,7 +203,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     copies = sketches.filter("words is not null").groupBy("words").agg(F.min("doc_id").alias("text_id"))
     single = sketches.join(copies.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
 
-    in_bands = single.select("doc_id", "n_shingles", F.posexplode("bands").alias("slot", "band"))
+    in_bands = single.select("doc_id", "n_shingles", F.posexplode("bands").alias("slot", "band")).filter("band is not null")
     crowds = in_bands.groupBy("band").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     shared = materialize(in_bands.join(crowds, "band"), "near-bands")
     involved = shared.select("doc_id").distinct()

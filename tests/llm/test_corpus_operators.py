@@ -163,6 +163,21 @@ def test_near_duplicates_match_brute_force(docs, none, size, percent):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_short_texts_that_resemble_each_other_but_not_the_centre_are_linked(spark):
+    rows = []
+    for group in range(100):
+        # Two similar texts, and six larger ones that hold both and share more buckets with others.
+        word = [f"w{group}x{k}" for k in range(80)]
+        rows += [word[:19], word[1:20]] + [word[:20] + word[20 + 8 * k : 28 + 8 * k] for k in range(6)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    linked = [(a, b) for g in range(0, len(rows), 8) for a in range(g, g + 8) for b in range(a + 1, g + 8)
+              if 100 * len({*rows[a]} & {*rows[b]}) >= 80 * len({*rows[a]} | {*rows[b]})]
+    want = _components(range(len(rows)), linked)
+    assert len(linked) == 100
+    found = near_duplicates.near_duplicates(frame, 1, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
 def test_benchmark_passages_are_found(spark, docs, none):
     item = _prose(9, 30)
     other = docs.select("doc_id", "text").unionByName(
