@@ -1,18 +1,16 @@
 """Finding benchmark passages in documents.
 
-Every benchmark item is looked for in windows of about its own length, at every
-word of every document.  Windows and items have 64-bit SimHash fingerprints of
-their words.  A multi-index over four 16-bit blocks finds all items within the
-Hamming radius of a window's fingerprint, and the shingles of the item and the
-window, weighted by how often they occur, decide.
+Every benchmark item is compared with the windows of its own length at every word
+of every document, by their shingles, weighted by how often they occur.  A window
+that is similar enough holds most of the item's shingles.  So an item is looked for
+by a part of them, those found in the fewest items, and only texts with enough of
+that part are compared.  No window above the threshold is missed.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,131 +20,100 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.tasks import with_library
 from ledgerloom.llm.words import PUNCTUATION, shingle_hashes, text_groups, word_hashes
 
-# A fingerprint within this distance differs in at most two bits in one of the four blocks.
-RADIUS = 11
-_BLOCKS = 4
-_ERRORS = RADIUS // _BLOCKS
-# Windows come in lengths that grow by an eighth; bit counts of a window fit in a byte.
-_GROWTH = 1.125
-_LONGEST = 255
-# Texts are searched in groups whose fingerprints fit in a processor's cache.
+# Texts are searched in groups whose shingles fit in a processor's cache.
 _GROUP_BYTES = 1 << 19
 # Items are matched in blocks of this many, one pass over the documents for each.
 ITEMS_A_PASS = 20_000
 
 MATCHES = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
-# Bit k of a byte moves to byte k of a 64-bit integer, so that sums count eight bits at once.
-_SPREAD = np.array([sum(1 << 8 * k for k in range(8) if b >> k & 1) for b in range(256)], dtype=np.uint64)
-_VARIANTS = np.array([sum(1 << k for k in some) for n in range(_ERRORS + 1) for some in combinations(range(16), n)], dtype=np.uint16)
-
-
-def bit_counts(words: np.ndarray) -> np.ndarray:
-    """Running counts of each hash bit; the difference of two rows counts the bits between them."""
-    out = np.zeros((len(words) + 1, 8), dtype=np.uint64)
-    np.cumsum(_SPREAD[words.view(np.uint8).reshape(-1, 8)], axis=0, out=out[1:])
-    return out
-
-
-def fingerprints(counts: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of every window of ``length`` words, as rows of four 16-bit blocks."""
-    windows = (counts[length:] - counts[:-length]).view(np.uint8)
-    return np.packbits(windows.ravel() > length // 2).view(np.uint16).reshape(-1, _BLOCKS)
-
 
 class ItemIndex:
-    """Fingerprints of benchmark items by window length, and their weighted shingles."""
+    """Weighted shingles of benchmark items, and the items to look for by shingle."""
 
-    def __init__(self, ids: list[int], texts: list[bytes], shingle_words: int):
-        self.ids, self.size = ids, shingle_words
+    def __init__(self, ids: list[int], texts: list[bytes], shingle_words: int, least: float):
+        self.ids, self.least = ids, least
         words, first = word_hashes(texts, PUNCTUATION)
-        lengths, length = [1], 1
-        while length < _LONGEST:
-            length = min(_LONGEST, max(length + 1, int(length * _GROWTH)))
-            lengths.append(length)
-        by_length = defaultdict(list)
-        self.words: list[int] = []
-        self.shingles = []
-        for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
-            self.words.append(int(b - a))
-            self.shingles.append(np.unique(shingle_hashes(words[a:b], shingle_words), return_counts=True))
-            if b > a:
-                fit = max(n for n in lengths if n <= b - a)
-                by_length[fit].append((i, fingerprints(bit_counts(words[a : a + fit]), fit)[0]))
-        self.by_length = {n: self._multi_index(rows) for n, rows in by_length.items()}
+        self.words = np.diff(first)
+        self.shingles = [
+            np.unique(shingle_hashes(words[a:b], shingle_words), return_counts=True) for a, b in zip(first[:-1], first[1:])
+        ]
+        every, n_items = np.unique(np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in self.shingles)]), return_counts=True)
+        # Occurrences of an item's chosen shingles in any text with a window that is similar enough.
+        self.needed = np.ones(len(ids))
+        chosen = []
+        for item, (own, weights) in enumerate(self.shingles):
+            order = np.argsort(n_items[np.searchsorted(every, own)], kind="stable")
+            reached, total = np.cumsum(weights[order]), weights.sum()
+            n = int(np.searchsorted(reached, (1 - least / 2) * total)) + 1
+            chosen.append(own[order[:n]])
+            if len(own):
+                # A window lacks at most this share of the item's weight, wherever the changes are.
+                self.needed[item] = reached[:n][-1] - (1 - least) * total - 1e-6
+        # Items of fewer words than a shingle have one of their own length.
+        sizes = np.minimum(self.words, shingle_words)
+        self.by_size = {int(n): self._table(chosen, np.flatnonzero(sizes == n)) for n in np.unique(sizes[sizes > 0])}
 
     @staticmethod
-    def _multi_index(rows: list[tuple[int, np.ndarray]]):
-        """Items, their fingerprints, and per block the items whose value there is within the error bound."""
-        items, prints = np.array([i for i, _ in rows]), np.stack([f for _, f in rows])
-        tables = []
-        for block in range(_BLOCKS):
-            near = (prints[:, block, None] ^ _VARIANTS[None, :]).ravel()
-            order = np.argsort(near, kind="stable")
-            tables.append((np.searchsorted(near[order], np.arange((1 << 16) + 1)), order // len(_VARIANTS)))
-        return items, prints.view(np.uint64).ravel(), tables
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Items, each with the first words of all windows within the radius of it."""
-        counts = bit_counts(words)
-        for length, (items, prints, tables) in self.by_length.items():
-            if len(words) < length:
-                continue
-            windows = fingerprints(counts, length)
-            whole = windows.view(np.uint64).ravel()
-            found = []
-            for block, (starts, members) in enumerate(tables):
-                value = windows[:, block]
-                n = (starts[1:] - starts[:-1])[value]
-                at = np.flatnonzero(n)
-                n = n[at]
-                member = members[np.repeat(starts[value[at]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                at = np.repeat(at, n)
-                near = np.bitwise_count(whole[at] ^ prints[member]) <= RADIUS
-                found.append(member[near] * len(words) + at[near])
-            codes = np.unique(np.concatenate(found))
-            which, at = codes // len(words), codes % len(words)
-            begins = np.flatnonzero(np.diff(which, prepend=-1))
-            for lo, hi in zip(begins, [*begins[1:], len(which)]):
-                yield int(items[which[lo]]), at[lo:hi]
-
-    def matches(self, texts: list[bytes], least: float) -> Iterator[tuple[int, int, float, int, int]]:
+    def _table(chosen: list[np.ndarray], items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.uint64]:
+        """Sorted shingles with their items, and a table of the shingles' first bits that rules out most others."""
+        shingles = np.concatenate([chosen[i] for i in items])
+        order = np.argsort(shingles, kind="stable")
+        bits = max(16, (16 * len(shingles)).bit_length())
+        shift = np.uint64(64 - bits)
+        marked = np.zeros(1 << bits, dtype=bool)
+        marked[shingles >> shift] = True
+        return shingles[order], np.repeat(items, [len(chosen[i]) for i in items])[order], marked, shift
+
+    def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int, float, int, int]]:
         """``(text, item id, similarity, first word, words)``: the best window for each text and item."""
         words, first = word_hashes(texts, PUNCTUATION)
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        shingles = shingle_hashes(words, self.size) if len(words) >= self.size else words[:0]
-        for item, places in self.candidates(words):
-            n, own = self.words[item], self.shingles[item]
-            if n >= self.size:
-                # Shingles in common, repeats included, bound the shared weight from above.
-                weight = n - self.size + 1
-                reach = np.minimum(places[:, None] + np.arange(weight), len(shingles) - 1)
-                common = np.isin(shingles[reach], own[0]).sum(axis=1)
-                places = places[common >= least * weight]
-            for at in places.tolist():
-                text = int(np.searchsorted(first, at, side="right")) - 1
-                window = words[at : min(at + n, first[text + 1])]
-                similarity = weighted_similarity(own, np.unique(shingle_hashes(window, self.size), return_counts=True))
-                if similarity >= least and similarity > best.get((text, item), (0.0, 0))[0]:
-                    best[text, item] = similarity, at - int(first[text])
-        for (text, item), (similarity, at) in best.items():
-            yield text, self.ids[item], similarity, at, self.words[item]
-
-
-def weighted_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Shared weight over joint weight of two sets of ``(shingles, weights)``."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum()
-    return float(shared / (a[1].sum() + b[1].sum() - shared))
-
-
-def _search(batches: Iterator[pa.RecordBatch], index, least: float) -> Iterator[pa.RecordBatch]:
+        text_of = np.repeat(np.arange(len(texts)), np.diff(first))
+        for size, (known, items, marked, shift) in self.by_size.items():
+            if len(words) < size:
+                continue
+            shingles = shingle_hashes(words, size)
+            at = np.flatnonzero(marked[shingles >> shift])
+            at = at[text_of[at] == text_of[at + size - 1]]
+            begin = np.searchsorted(known, shingles[at])
+            n = np.searchsorted(known, shingles[at], side="right") - begin
+            item = items[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            pairs, found = np.unique(np.repeat(text_of[at], n) * len(self.ids) + item, return_counts=True)
+            for pair in pairs[found >= self.needed[pairs % len(self.ids)]].tolist():
+                text, item = divmod(pair, len(self.ids))
+                similarity, place = best_window(*self.shingles[item], shingles[first[text] : first[text + 1] - size + 1])
+                if similarity >= self.least:
+                    yield text, self.ids[item], similarity, place, int(self.words[item])
+
+
+def best_window(own: np.ndarray, weights: np.ndarray, shingles: np.ndarray) -> tuple[float, int]:
+    """The highest similarity of an item to a window of a text's ``shingles``, and where the first such window begins.
+
+    Similarity is shared weight over joint weight.  Windows are as long as the item,
+    or shorter at the text's end.
+    """
+    which = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+    at = np.flatnonzero(own[which] == shingles)
+    at = at[np.argsort(which[at], kind="stable")]
+    which, total = which[at], weights.sum()
+    # An occurrence adds to the windows that hold it, except those with as many earlier ones as the item has.
+    earlier = np.arange(len(at)) - weights[which]
+    full = (earlier >= 0) & (which[earlier] == which)
+    begin = np.maximum(np.where(full, at[earlier] + 1, 0), at - total + 1)
+    size = len(shingles)
+    shared = np.cumsum(np.bincount(np.maximum(begin, 0), minlength=size + 1) - np.bincount(at + 1, minlength=size + 1))[:size]
+    similarity = shared / (total + np.minimum(total, size - np.arange(size)) - shared)
+    best = int(similarity.argmax())
+    return float(similarity[best]), best
+
+
+def _search(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), [t or b"" for t in batch.column(1).to_pylist()]
         rows = []
         for lo, hi in text_groups(texts, _GROUP_BYTES):
-            rows += [(ids[lo + text], *rest) for text, *rest in index.value.matches(texts[lo:hi], least)]
+            rows += [(ids[lo + text], *rest) for text, *rest in index.value.matches(texts[lo:hi])]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
             names=["doc_id", "item_id", "similarity", "first_word", "n_words"],
@@ -161,8 +128,7 @@ def benchmark_matches(
     ``benchmark`` has ``item_id`` and ``text``.  Words are runs of letters and digits,
     compared without ASCII case; positions count such words.  An item shorter than a
     shingle has one shingle, all its words.  Null and empty texts match nothing, and
-    equal items each match.  A document without a match has no row.  Of items over
-    255 words the first 255 choose the window; all words decide.
+    equal items each match.  A document without a match has no row.
     """
     spark = docs.sparkSession
     texts = with_library(docs.select("doc_id", F.col("text").cast("binary")))
@@ -171,7 +137,7 @@ def benchmark_matches(
     found = None
     for k in range(passes):
         some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
-        index = spark.sparkContext.broadcast(ItemIndex(some["item_id"].tolist(), [bytes(t) for t in some["text"]], shingle_words))
-        part = texts.mapInArrow(partial(_search, index=index, least=similarity), MATCHES)
+        index = spark.sparkContext.broadcast(ItemIndex(some["item_id"].tolist(), [bytes(t) for t in some["text"]], shingle_words, similarity))
+        part = texts.mapInArrow(partial(_search, index=index), MATCHES)
         found = part if found is None else found.unionByName(part)
     return found

@@ -189,6 +189,32 @@ def test_benchmark_passages_are_found(spark, docs, none):
     assert decontamination.benchmark_matches(other, items.limit(0)).count() == decontamination.benchmark_matches(none, items).count() == 0
 
 
+def test_changed_passages_match_brute_force(spark):
+    items = {n: _prose(n, n).split() for n in (4, 5, 30, 55, 200, 1000)}
+    rows = [_prose(50, 300).split()]
+    for n, item in items.items():
+        for changed in (n // 16, n // 11, n // 8):
+            for at in (0, n // 2, n - changed):
+                other = [f"x{k}" for k in range(changed)]
+                rows.append(_prose(51 + at, 20).split() + item[:at] + other + item[at + changed :] + _prose(52 + at, 20).split())
+    rows.append(items[30] * 3 + ["end"] + items[5][1:])
+
+    def similarity(item, window):
+        a, b = (Counter(tuple(x[k : k + min(5, len(item))]) for k in range(len(x) - min(5, len(item)) + 1)) for x in (item, window))
+        return (a & b).total() / (a | b).total()
+
+    want = {}
+    for i, row in enumerate(rows):
+        for n, item in items.items():
+            best = max((similarity(item, row[k : k + n]), -k) for k in range(len(row)))
+            if best[0] >= 0.8:
+                want[i, n] = (pytest.approx(best[0]), -best[1], n)
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert len(want) > 30 and {(r.doc_id, r.item_id): (r.similarity, r.first_word, r.n_words) for r in found} == want
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((60, 16))
