@@ -215,6 +215,13 @@ def test_changed_passages_match_brute_force(spark):
     assert len(want) > 30 and {(r.doc_id, r.item_id): (r.similarity, r.first_word, r.n_words) for r in found} == want
 
 
+def test_a_passage_cut_off_at_the_end_of_the_only_text_is_found(spark):
+    item = _prose(9, 30).split()
+    docs = spark.createDataFrame([(1, " ".join(item[:29]))], "doc_id long, text string").coalesce(1)
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert [(r.doc_id, r.first_word, r.similarity) for r in found.collect()] == [(1, 0, pytest.approx(25 / 26))]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((60, 16))
