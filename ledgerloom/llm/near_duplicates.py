@@ -5,8 +5,8 @@ smallest hash as a leading-zero count and a few mantissa bits.  Bands of these
 registers propose pairs, an estimate from the registers (corrected for chance
 collisions) thins them out, and the full shingle sets decide.
 
-Copies are never expanded into all pairs.  Texts with the same words are one
-text from the start.  In each band bucket, the text that shares most buckets
+Copies are never expanded into all pairs.  Texts with the same shingles are
+one text from the start.  In each band bucket, the text that shares most buckets
 with others is compared with the rest first; only texts that are still in
 different components are then compared pair by pair.
 """
@@ -38,7 +38,7 @@ _DEVIATIONS = 5
 _SLICES = 64
 _CELL = 1000
 
-_SKETCH = "doc_id long, n_shingles long, words binary, registers binary, bands array<long>"
+_SKETCH = "doc_id long, n_shingles long, same binary, registers binary, bands array<long>"
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -89,10 +89,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         texts = [t or b"" for t in batch.column(1).to_pylist()]
         sets = shingle_sets(texts, size)
         sketches = [registers_of(s) if len(s) else None for s in sets]
-        digests = [
-            hashlib.blake2b(b" ".join(t.lower().split()), digest_size=16).digest() if len(s) else None
-            for t, s in zip(texts, sets)
-        ]
+        digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
@@ -101,7 +98,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 pa.array([None if r is None else r.tobytes() for r in sketches], pa.binary()),
                 _lists([None if r is None else bands_of(r) for r in sketches]),
             ],
-            names=["doc_id", "n_shingles", "words", "registers", "bands"],
+            names=["doc_id", "n_shingles", "same", "registers", "bands"],
         )
 
 
@@ -200,7 +197,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sketches = materialize(with_library(texts).mapInArrow(partial(_sketch, size=shingle_words), _SKETCH), "near-sketches")
-    copies = sketches.filter("words is not null").groupBy("words").agg(F.min("doc_id").alias("text_id"))
+    copies = sketches.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("text_id"))
     single = sketches.join(copies.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
 
     in_bands = single.select("doc_id", "n_shingles", F.posexplode("bands").alias("slot", "band")).filter("band is not null")
@@ -246,8 +243,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = links.unionByName(_confirmed(rest, compared, shingle_words, percent))
 
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "text_id")
-    texts_in_groups = copies.join(groups, "text_id", "left").select("words", F.coalesce("component", "text_id").alias("component"))
+    texts_in_groups = copies.join(groups, "text_id", "left").select("same", F.coalesce("component", "text_id").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return sketches.select("doc_id", "n_shingles", "words").join(texts_in_groups, "words", "left").select(
+    return sketches.select("doc_id", "n_shingles", "same").join(texts_in_groups, "same", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )

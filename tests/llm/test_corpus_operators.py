@@ -178,6 +178,12 @@ def test_short_texts_that_resemble_each_other_but_not_the_centre_are_linked(spar
     assert {r.doc_id: r.component_id for r in found} == want
 
 
+def test_texts_of_one_repeated_word_are_copies(spark):
+    rows = [(2 * k + more, " ".join([f"w{k}"] * (3 + more))) for k in range(500) for more in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_benchmark_passages_are_found(spark, docs, none):
     item = _prose(9, 30)
     other = docs.select("doc_id", "text").unionByName(
