@@ -103,10 +103,11 @@ class LanguageModel:
     def _path(self, scores: np.ndarray) -> np.ndarray:
         """The best sequence of languages."""
         best = int(scores.sum(axis=0).argmax())
-        # If no stretch favours another language by more than one switch costs, one language is best throughout.
+        # A path with n switches has at most n + 1 stretches in other languages, and one that never switches
+        # gains nothing.  If no stretch gains more than half a switch costs, one language is best throughout.
         gain = np.zeros((len(scores) + 1, scores.shape[1]))
         np.cumsum(scores - scores[:, best : best + 1], axis=0, out=gain[1:])
-        if (gain - np.minimum.accumulate(gain, axis=0)).max() <= SWITCH_PENALTY:
+        if (gain - np.minimum.accumulate(gain, axis=0)).max() <= SWITCH_PENALTY / 2:
             return np.full(len(scores), best)
         came = np.empty(scores.shape, dtype=np.int32)
         stay, total = np.arange(scores.shape[1]), scores[0]

@@ -256,6 +256,12 @@ def test_languages_and_mixed_spans(spark, none, small_dir):
     assert language.identify_languages(spark.createDataFrame(odd, "doc_id long, text string"), language.train_language_model(none)).filter("lang_pred = 'und'").count() == 5
 
 
+def test_two_languages_beat_one_that_is_second_in_both_halves():
+    model = language.LanguageModel(["a", "b", "c"], np.ones((3, (1 << 16) + 8)))
+    halves = np.repeat([[0.0, -20.0, -12.0], [-20.0, 0.0, -12.0]], 5, axis=0) / 5
+    assert model._path(halves).tolist() == [0] * 5 + [1] * 5
+
+
 def test_text_scores(spark, docs, none, small_dir):
     given = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
     counts = Counter()
