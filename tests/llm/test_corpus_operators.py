@@ -279,10 +279,25 @@ def test_text_scores(spark, docs, none, small_dir):
     assert language_model.score_texts(docs, none).filter("score < 0").count() == len(TEXTS)
 
 
-def test_class_probabilities_add_up_to_one():
-    model = language_model._start(np.full(language_model.CLASSES, 1 / language_model.CLASSES))
-    h = model.meaning(np.array([3]), np.array([5]))
-    assert np.exp(h @ model.target.T + model.offset - model.normalisers()[3, 5]).sum() == pytest.approx(1)
+def test_word_probabilities_add_up_to_one(spark):
+    counts = spark.createDataFrame([(k * 7919, 1 + 5000 // k) for k in range(1, 3001)], "word long, n long")
+    vocabulary = language_model._vocabulary(counts, 10)
+    assert len(vocabulary.classes) == 3002 and vocabulary.classes[-1] < language_model.CLASSES
+    model, every = language_model._start(vocabulary), np.arange(3002)
+    model.word[:, :-1] = np.random.default_rng(0).standard_normal((3002, language_model.DIMENSIONS))
+    logs = model.log_probabilities(vocabulary, every, np.full(3002, 3), np.full(3002, 5))
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_words_are_predicted_from_the_words_before_them(spark):
+    # Made-up texts: every word but the first of a pair is certain, and all pairs are equally frequent.
+    rng = np.random.default_rng(0)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rng.integers(1000, size=400))) for i in range(1000)]
+    given = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    pairs = spark.createDataFrame([(k, f"a{k} b{k}") for k in range(900, 1000)] + [(k, f"a{k - 1000} b{1999 - k}") for k in range(1900, 2000)], "doc_id long, text string")
+    scores = language_model.score_texts(pairs, given).groupBy(F.col("doc_id") < 1000).agg(F.avg("score")).collect()
+    right, wrong = (next(r[1] for r in scores if r[0] is k) for k in (True, False))
+    assert right > wrong + 0.1
 
 
 def test_arc_files_become_warc_files(spark, tmp_path):
