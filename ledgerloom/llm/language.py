@@ -104,7 +104,7 @@ class LanguageModel:
         """The best sequence of languages."""
         best = int(scores.sum(axis=0).argmax())
         # A path with n switches has at most n + 1 stretches in other languages, and one that never switches
-        # gains nothing.  If no stretch gains more than half a switch costs, one language is best throughout.
+        # gains nothing.  If no stretch gains more than half of a switch's cost, one language is best throughout.
         gain = np.zeros((len(scores) + 1, scores.shape[1]))
         np.cumsum(scores - scores[:, best : best + 1], axis=0, out=gain[1:])
         if (gain - np.minimum.accumulate(gain, axis=0)).max() <= SWITCH_PENALTY / 2:
