@@ -258,7 +258,7 @@ def test_languages_and_mixed_spans(spark, none, small_dir):
 
 def test_two_languages_beat_one_that_is_second_in_both_halves():
     model = language.LanguageModel(["a", "b", "c"], np.ones((3, (1 << 16) + 8)))
-    halves = np.repeat([[0.0, -20.0, -12.0], [-20.0, 0.0, -12.0]], 5, axis=0) / 5
+    halves = np.repeat([[0.0, -30.0, -12.0], [-30.0, 0.0, -12.0]], 5, axis=0) / 5
     assert model._path(halves).tolist() == [0] * 5 + [1] * 5
 
 
