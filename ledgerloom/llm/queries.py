@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, embeddings, language, language_model, near_duplicates, packing, sharding, token_files
+from ledgerloom.llm import decontamination, embeddings, language, language_model, near_duplicates, packing
+from ledgerloom.llm import repeated_passages, resampling, sharding, spelling, token_files
 from ledgerloom.sources.sinks import JobOutput
 
 
@@ -71,3 +72,27 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probabilities of every document, learned from six sevenths of them."""
     docs = _table(spark, data_dir, "documents")
     return language_model.score_texts(docs, docs.filter(~_held_out(7, 2))).withColumn("held_out", _held_out(7, 2))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages of 200 bytes that occur elsewhere too."""
+    docs = _table(spark, data_dir, "documents")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["stop"] - r["start"])
+    return repeated_passages.without_repeated_passages(docs, length=200).select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the documents, some with a letter dropped on purpose, and the frequent forms they belong to."""
+    words = spelling.word_counts(_table(spark, data_dir, "documents"), shortest=7, typo_rate=31)
+    return spelling.spelling_variants(words, least=2, ratio=10)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=5)
