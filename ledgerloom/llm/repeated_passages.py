@@ -29,11 +29,13 @@ from ledgerloom.llm.words import text_groups
 from ledgerloom.sources.sinks import materialize
 
 GRAM = 32
-# Bytes of stretches that are merged together, and in one shard's transform.
-BLOCK_BYTES = 1 << 20
-SHARD_BYTES = 1 << 18
+# Bytes of stretches that are merged together, and in one shard's transform.  Blocks of
+# up to 65,536 rows need no more symbols than that, so each pass covers eight bytes.
+BLOCK_BYTES = 56_000
+SHARD_BYTES = 1 << 14
+_MOST_SHARDS = 16
 # Stretches of one gram beyond this size are compared by the hashes of their passages.
-LARGEST_GROUP = 4 << 20
+LARGEST_GROUP = 1 << 20
 
 _PLACE_BITS = np.uint64(22)
 _PIECE = 1 << 20
@@ -121,44 +123,52 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Ite
 class _Transform:
     """The Burrows-Wheeler transform of some texts, each read as a ring.
 
-    ``before`` holds the two bytes before each row, rows sorted by at least ``depth``
-    bytes; ``places`` says where in the joined texts each row begins.
+    ``before`` holds the eight bytes before each row as one number, rows sorted by at
+    least ``depth`` bytes; ``places`` says where in the joined texts each row begins.
     """
 
     def __init__(self, texts: Sequence[bytes], depth: int) -> None:
-        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        data = np.frombuffer(b"".join(texts), dtype=np.uint8).astype(np.uint64)
         sizes = np.array([len(text) for text in texts])
         start, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
         offset = np.arange(len(data)) - start
-        rank = np.zeros(len(data), dtype=np.int64)
-        for k in range(4):
-            rank = rank << 8 | data[start + (offset + k) % size]
-        known = 4
+        rank, known = data, 1
+        while known < 8:
+            rank = rank << np.uint64(8 * known) | rank[start + (offset + known) % size]
+            known *= 2
+        before = rank[start + (offset - 8) % size]
         while True:
             order = np.argsort(rank)
             in_order = rank[order]
             dense = np.cumsum(np.concatenate([[0], in_order[1:] != in_order[:-1]]))
             if known >= depth or dense[-1] == len(data) - 1:
                 break
+            rank = np.empty(len(data), dtype=np.int64)
             rank[order] = dense
             rank = rank * len(data) + rank[start + (offset + known) % size]
             known *= 2
-        pairs = data[start + (offset - 2) % size].astype(np.uint16) << 8 | data[start + (offset - 1) % size]
-        self.places, self.before = order, pairs[order]
+        self.places, self.before = order, before[order]
 
 
 def _merged(shards: Sequence[_Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each row of the merged transform, and the block of rows that agree in ``depth`` bytes."""
     shard = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.before) for s in shards])
     block = np.zeros(len(shard), dtype=np.int32)
-    before = np.empty(len(shard), dtype=np.uint16)
-    for _ in range(0, depth, 2):
-        for k, one in enumerate(shards):
-            before[shard == k] = one.before
+    symbols = np.concatenate([s.before for s in shards])
+    # A pass sorts by as many bytes as 16-bit symbols can tell apart.
+    for step in (8, 4, 2):
+        distinct, found = np.unique(symbols & np.uint64((1 << 8 * step) - 1), return_inverse=True)
+        if depth % step == 0 and len(distinct) <= 1 << 16:
+            break
+    symbols = found.astype(np.uint16)
+    before = np.empty_like(symbols)
+    for _ in range(0, depth, step):
+        # Each shard's rows come in their own order, wherever the list calls for one.
+        before[np.argsort(shard, kind="stable")] = symbols
         order = np.argsort(before, kind="stable")
         shard, block, sorted_before = shard[order], block[order], before[order]
         new = (sorted_before[1:] != sorted_before[:-1]) | (block[1:] != block[:-1])
-        block = np.concatenate([[0], np.cumsum(new, dtype=np.int32)])
+        block = np.concatenate([np.zeros(1, np.int32), np.cumsum(new, dtype=np.int32)])
     return shard, block
 
 
@@ -169,8 +179,7 @@ def repeated_places(texts: Sequence[bytes], length: int, shard_bytes: int = SHAR
     """
     sizes = np.array([len(text) for text in texts])
     ends = np.cumsum(sizes)
-    # At least two shards, at most as many as a byte can number.
-    target = max(min(shard_bytes, ends[-1] // 2 + 1), ends[-1] // 250 + 1)
+    target = max(min(shard_bytes, ends[-1] // 2 + 1), ends[-1] // _MOST_SHARDS + 1)
     number = (ends - sizes) // target
     cuts = [0, *(np.flatnonzero(np.diff(number)) + 1), len(texts)]
     shards = [_Transform(texts[lo:hi], length) for lo, hi in zip(cuts[:-1], cuts[1:])]
@@ -311,7 +320,9 @@ def without_repeated_passages(
     grams = stretches.groupBy("gram").agg(
         F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("differ")
     )
-    shared = materialize(stretches.join(grams.filter("n > 1").drop("n"), "gram"), "shared-grams")
+    # Written first, so that Spark can split a frequent gram in the join.
+    grams = materialize(grams.filter("n > 1").drop("n"), "repeated-grams")
+    shared = materialize(stretches.join(grams, "gram"), "shared-grams")
     kinds = shared.filter("differ").groupBy("gram", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("a", "b", "start", "passages")).alias("one")
     )
