@@ -26,6 +26,16 @@ def empty_to_null(col: str | Column) -> Column:
     return F.nullif(_c(col), F.lit(""))
 
 
+def canonical_name(name: str | Column) -> Column:
+    """One spelling for names that differ only in case or white space.
+
+    Unicode white space, no-break spaces included, goes at both ends and becomes one
+    space inside; letters become lower case.  Accents and punctuation stay.
+    """
+    single = F.regexp_replace(_c(name), r"(?U)\s+", " ")
+    return F.lower(F.regexp_replace(single, "^ | $", ""))
+
+
 def derived_table_name(name: str | Column) -> Column:
     """Comment table name derived from a tenant name.
 

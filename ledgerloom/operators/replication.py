@@ -20,6 +20,21 @@ def reconcile_counts(comments: DataFrame, replica: DataFrame) -> DataFrame:
     ).withColumn("matches", F.col("source_rows") == F.col("replica_rows"))
 
 
+def replica_differences(comments: DataFrame, replica: DataFrame) -> DataFrame:
+    """Comment versions that the log and the replica hold a different number of times.
+
+    A version is known by all columns but ``comment_id``, which the replica lacks; NULL
+    equals NULL.  Both tables go through one aggregate that counts their rows apart, so
+    nothing is joined, and versions with many copies are combined before the shuffle.
+    """
+    content = ["client_id", "entry_id", "comment_text", "created_by", "created_at", "updated_at"]
+    both = comments.select(*content, F.lit(1).alias("_source"), F.lit(0).alias("_replica")).unionByName(
+        replica.select(*content, F.lit(0).alias("_source"), F.lit(1).alias("_replica"))
+    )
+    counts = both.groupBy(*content).agg(F.sum("_source").alias("source_rows"), F.sum("_replica").alias("replica_rows"))
+    return counts.filter("source_rows <> replica_rows")
+
+
 def replication_audit(tenants: DataFrame, comments: DataFrame, replica: DataFrame) -> DataFrame:
     """Replication status per tenant id found in the registry, the log or the replica."""
     counts = reconcile_counts(comments, replica)

@@ -19,6 +19,7 @@ from ledgerloom.operators import admin_log as al
 from ledgerloom.operators import changes as ch
 from ledgerloom.operators import comments as cm
 from ledgerloom.operators import ledger as lg
+from ledgerloom.operators import postings as po
 from ledgerloom.operators import quality as qa
 from ledgerloom.operators import registry as rg
 from ledgerloom.operators import replication as rep
@@ -34,10 +35,13 @@ from ledgerloom.operators.access import (
     users_with_roles as _users_with_roles,
 )
 from ledgerloom.operators.joins import registered
+from ledgerloom.operators.suggestions import suggest_tenants as _suggest_tenants
+from ledgerloom.plans import comment_impact as ci
 from ledgerloom.plans import report as rp
+from ledgerloom.plans import report_requests as rr
 from ledgerloom.plans import sync as sy
 from ledgerloom.schemas import COMMENTS, GRANTS, LEDGER, REPLICA, REPORT_COLUMNS, TENANTS, USERS, simple_schema
-from ledgerloom.sources.sinks import JobOutput, read_back, write_table
+from ledgerloom.sources.sinks import JobOutput, materialize, read_back, write_table
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import comment_sync as cs
 from ledgerloom.streaming import latest_comments as lc
@@ -76,6 +80,21 @@ def line_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.line_members(_t(spark, data_dir, "ledger_lines"))
 
 
+def line_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting numbered within its account line, with running sums, to be browsed page by page."""
+    return po.line_postings(_t(spark, data_dir, "ledger_lines"))
+
+
+def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings loaded more than once, and what the further copies add to the sums."""
+    return po.repeated_postings(_t(spark, data_dir, "ledger_lines"))
+
+
+def split_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories shown several times because their spellings differ in case or white space."""
+    return po.split_categories(_t(spark, data_dir, "ledger_lines"))
+
+
 def line_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = cm.latest_comment_per_entry(_t(spark, data_dir, "entry_comments"))
     return lg.line_comments(_t(spark, data_dir, "ledger_lines"), latest)
@@ -356,6 +375,18 @@ def user_report(
     return rp.user_report(report, users, roles, grants, tenants, policy)
 
 
+def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the reports that editors load again are served, with their size and totals."""
+    return rr.answer_report_requests(
+        rr.requests_after_edits(_t(spark, data_dir, "comment_feed")),
+        _t(spark, data_dir, "app_users"),
+        _t(spark, data_dir, "access_roles"),
+        _t(spark, data_dir, "tenant_grants"),
+        _t(spark, data_dir, "tenants"),
+        _t(spark, data_dir, "ledger_lines"),
+    )
+
+
 # --- comment changes ----------------------------------------------------------
 
 
@@ -389,6 +420,22 @@ def comment_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.change_outcomes(_t(spark, data_dir, "entry_comments"), _validated_feed(spark, data_dir))
 
 
+def report_comment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report lines of any month whose comment the pending feed changes, before and after."""
+    validated = materialize(_validated_feed(spark, data_dir), "validated-changes")
+    return ci.report_comment_changes(
+        _t(spark, data_dir, "ledger_lines"),
+        _t(spark, data_dir, "entry_comments"),
+        validated,
+        _t(spark, data_dir, "tenants"),
+    )
+
+
+def suggest_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For unknown tenant names of the feed, the tenants most likely meant."""
+    return _suggest_tenants(_t(spark, data_dir, "comment_feed"), _t(spark, data_dir, "tenants"))
+
+
 # --- replication --------------------------------------------------------------
 
 
@@ -396,6 +443,11 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.reconcile_counts(_t(spark, data_dir, "entry_comments"), _t(spark, data_dir, "comment_replica"))
 
 
+def replica_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment versions that the log and the replica hold a different number of times."""
+    return rep.replica_differences(_t(spark, data_dir, "entry_comments"), _t(spark, data_dir, "comment_replica"))
+
+
 def replication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.replication_audit(
         _t(spark, data_dir, "tenants"), _t(spark, data_dir, "entry_comments"), _t(spark, data_dir, "comment_replica")

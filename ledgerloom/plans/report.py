@@ -298,6 +298,21 @@ def monthly_lines(ledger: DataFrame, comments: DataFrame | None, tenants: DataFr
     return lines.withColumn("line_no", F.row_number().over(order)).select("client_id", "month_start", *cols)
 
 
+def month_sizes(rows: DataFrame) -> DataFrame:
+    """Totals and number of report lines per tenant and ``month_start`` of ledger rows."""
+    return (
+        with_line_keys(rows)
+        .groupBy("client_id", "month_start", *LINE_KEYS[1:])
+        .agg(*amount_sums())
+        .groupBy("client_id", "month_start")
+        .agg(
+            F.sum("actual").alias("total_actual"),
+            F.sum("budget_amount").alias("total_budget"),
+            F.count(F.lit(1)).alias("line_count"),
+        )
+    )
+
+
 def tenant_month_totals(ledger: DataFrame, tenants: DataFrame) -> DataFrame:
     """Totals and line counts per registered tenant and month, zero-filled.
 
@@ -309,18 +324,7 @@ def tenant_month_totals(ledger: DataFrame, tenants: DataFrame) -> DataFrame:
     rows = registered(ledger, tenants).filter(F.col("txn_date").isNotNull()).withColumn(
         "month_start", month_start("txn_date")
     )
-    totals = (
-        with_line_keys(rows)
-        .groupBy("client_id", "month_start", *LINE_KEYS[1:])
-        .agg(*amount_sums())
-        .groupBy("client_id", "month_start")
-        .agg(
-            F.sum("actual").alias("total_actual"),
-            F.sum("budget_amount").alias("total_budget"),
-            F.count(F.lit(1)).alias("line_count"),
-        )
-    )
-    lines = materialize(totals, "tenant-months")
+    lines = materialize(month_sizes(rows), "tenant-months")
     bounds = lines.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).first()
     schema = "client_id string, month_start date, total_actual decimal(28,2), total_budget decimal(28,2), line_count bigint"
     if bounds is None or bounds["lo"] is None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,13 +102,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
 def clear_partitions(table: DataFrame, keys: DataFrame, column: str) -> None:
     """Overwrite with no rows those partitions of ``table`` whose ``column`` is in ``keys``; one small write for each.
 
-    ``table`` is a Parquet table partitioned by ``column`` alone, as read.
+    ``table`` is a Parquet table partitioned by ``column`` alone, as read.  Its files'
+    addresses are percent-encoded; decoded once, they give the folders' names as stored.
     """
     folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
     folders = table.select(column, folder.alias("folder")).join(keys.select(column), column, "left_semi")
     nothing = table.sparkSession.createDataFrame([], table.schema).drop(column)
     for row in folders.select("folder").distinct().toLocalIterator():
-        nothing.write.mode("overwrite").parquet(row["folder"])
+        nothing.write.mode("overwrite").parquet(unquote(row["folder"]))
 
 
 def read_back(

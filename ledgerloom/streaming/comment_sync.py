@@ -17,15 +17,19 @@ Each micro-batch, in ``foreachBatch``:
 The current log is always "stored and appended versions not removed by a
 later delete of the same entry", so a late change takes its place by event
 time: a late, older add stays deleted by a newer delete.  Progress is kept in
-the stream's checkpoint; the state folders only grow and can be compacted by
-rewriting :func:`current_log` as the new stored log.
+the stream's checkpoint, which belongs to the state and may not be replaced.
+
+:func:`compact` merges the stored log and everything appended since into a new base:
+the current versions, each with its place in the order of changes, and every entry's
+last delete.  Two places for a base are used in turn, and a base counts only once its
+entry in the list of bases is written, so the old one stays readable until then.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +44,7 @@ VERSION_SCHEMA = simple_schema(
 TOMBSTONE_SCHEMA = simple_schema(
     "client_id string, entry_id string, pos_ts timestamp, pos_id string, batch_id bigint"
 )
+BASE_SCHEMA = simple_schema("generation bigint, through bigint, slot string")
 STORED_BATCH = -1
 
 
@@ -58,6 +63,13 @@ class SyncState:
     def tombstones(self) -> str:
         return f"{self.root}/tombstones"
 
+    @property
+    def bases(self) -> str:
+        return f"{self.root}/bases"
+
+    def base(self, slot: str, name: str) -> str:
+        return f"{self.root}/base-{slot}/{name}"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -72,14 +84,36 @@ class SyncState:
 
 
 def initialise(spark: SparkSession, state: SyncState, stored_log: DataFrame) -> None:
-    """Record the log at start as batch -1 (the versions no change precedes)."""
+    """Record the log at start as the first base (the versions no change precedes)."""
     rows = stored_log.select(
         *ch.LOG_COLUMNS,
         F.lit(None).cast("timestamp").alias("pos_ts"),
         F.lit(None).cast("string").alias("pos_id"),
+        F.lit(STORED_BATCH).cast("bigint").alias("batch_id"),
     )
-    _append(rows, state.versions, STORED_BATCH)
-    _append(spark.createDataFrame([], TOMBSTONE_SCHEMA), state.tombstones, STORED_BATCH)
+    _write_base(spark, state, rows, spark.createDataFrame([], TOMBSTONE_SCHEMA), 0, STORED_BATCH)
+    _clear_appended(spark, state)
+
+
+def _write_base(
+    spark: SparkSession, state: SyncState, versions: DataFrame, tombstones: DataFrame, generation: int, through: int
+) -> None:
+    slot = "even" if generation % 2 == 0 else "odd"
+    for name, rows in (("versions", versions), ("tombstones", tombstones)):
+        # As many files as the size calls for, each tenant's rows together, so that scans skip the rest.
+        rows = rows.hint("rebalance", "client_id").sortWithinPartitions("client_id", "entry_id")
+        write_table(rows, state.base(slot, name))
+    entry = spark.createDataFrame([(generation, through, slot)], BASE_SCHEMA)
+    replace_partitions(entry, state.bases, ["slot"])
+
+
+def _clear_appended(spark: SparkSession, state: SyncState) -> None:
+    for path, schema in ((state.versions, VERSION_SCHEMA), (state.tombstones, TOMBSTONE_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("client_id", "batch_id").parquet(path)
+
+
+def _last_base(spark: SparkSession, state: SyncState) -> Row:
+    return read_back(spark, state.bases, BASE_SCHEMA).orderBy(F.desc("generation")).first()
 
 
 def _append(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -88,28 +122,64 @@ def _append(rows: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _state_rows(
-    spark: SparkSession, path: str, schema: StructType, before_batch: int | None, clients: list[str] | None
-) -> DataFrame:
-    rows = read_back(spark, path, schema)
-    if before_batch is not None:
-        rows = rows.filter(F.col("batch_id") <= before_batch)
-    return rows if clients is None else rows.filter(F.col("client_id").isin(clients))
+    spark: SparkSession, state: SyncState, before_batch: int | None, clients: list[str] | None
+) -> tuple[DataFrame, DataFrame]:
+    """Versions and deletes of the last base and of the batches after it."""
+    base = _last_base(spark, state)
 
+    def both(name: str, appended: str, schema: StructType) -> DataFrame:
+        later = read_back(spark, appended, schema).filter(F.col("batch_id") > base["through"])
+        if before_batch is not None:
+            later = later.filter(F.col("batch_id") <= before_batch)
+        rows = read_back(spark, state.base(base["slot"], name), schema).unionByName(later)
+        return rows if clients is None else rows.filter(F.col("client_id").isin(clients))
 
-def current_log(
-    spark: SparkSession, state: SyncState, before_batch: int | None = None, clients: list[str] | None = None
-) -> DataFrame:
-    """Versions not removed by a later delete of the same entry; of ``clients`` only, when given.
+    return both("versions", state.versions, VERSION_SCHEMA), both("tombstones", state.tombstones, TOMBSTONE_SCHEMA)
+
+
+def _last_deletes(tombstones: DataFrame) -> DataFrame:
+    return tombstones.groupBy("client_id", "entry_id").agg(F.max(F.struct("pos_ts", "pos_id")).alias("_last"))
+
+
+def _alive(versions: DataFrame, tombstones: DataFrame) -> DataFrame:
+    """Versions not removed by a later delete of the same entry.
 
     Stored versions (no position) are removed by any delete of their entry.
     """
-    versions = _state_rows(spark, state.versions, VERSION_SCHEMA, before_batch, clients)
-    tombs = _state_rows(spark, state.tombstones, TOMBSTONE_SCHEMA, before_batch, clients)
-    last = tombs.groupBy("client_id", "entry_id").agg(F.max(F.struct("pos_ts", "pos_id")).alias("_last"))
-    joined = versions.join(last, ["client_id", "entry_id"], "left")
+    joined = versions.join(_last_deletes(tombstones), ["client_id", "entry_id"], "left")
     pos = F.struct(F.col("pos_ts"), F.col("pos_id"))
     alive = F.col("_last").isNull() | (F.col("pos_ts").isNotNull() & (pos > F.col("_last")))
-    return joined.filter(alive).select(*ch.LOG_COLUMNS)
+    return joined.filter(alive).select(*versions.columns)
+
+
+def current_log(
+    spark: SparkSession, state: SyncState, before_batch: int | None = None, clients: list[str] | None = None
+) -> DataFrame:
+    """The log as it stands after all batches, or those up to ``before_batch``; of ``clients`` only, when given."""
+    return _alive(*_state_rows(spark, state, before_batch, clients)).select(*ch.LOG_COLUMNS)
+
+
+def base_log(spark: SparkSession, state: SyncState) -> DataFrame:
+    """The log as of the last compaction, read from its base alone."""
+    base = _last_base(spark, state)
+    return read_back(spark, state.base(base["slot"], "versions"), VERSION_SCHEMA).select(*ch.LOG_COLUMNS)
+
+
+def compact(spark: SparkSession, state: SyncState, through: int) -> None:
+    """Merge everything up to batch ``through``, the last one applied, into a new base.
+
+    Runs between micro-batches.  The log does not change, and a merged batch that is
+    delivered again adds nothing.  When interrupted, the old base and the appended rows
+    are still in place.  Readers that began before the end may have to begin again.
+    """
+    base = _last_base(spark, state)
+    through = max(through, base["through"])
+    versions, tombstones = _state_rows(spark, state, through, None)
+    last = _last_deletes(tombstones).select(
+        "client_id", "entry_id", "_last.pos_ts", "_last.pos_id", F.lit(through).cast("bigint").alias("batch_id")
+    )
+    _write_base(spark, state, _alive(versions, tombstones), last, base["generation"] + 1, through)
+    _clear_appended(spark, state)
 
 
 def _publish(spark: SparkSession, state: SyncState, touched: DataFrame, batch_id: int) -> None:
@@ -151,11 +221,17 @@ def start_comment_sync(
     state: SyncState,
     *,
     processing_time: str | None = None,
+    compact_every: int | None = None,
 ):
-    """Start the stream; ``processing_time`` runs on a timer, else once over what is available."""
+    """Start the stream; ``processing_time`` runs on a timer, else once over what is available.
+
+    With ``compact_every``, the state is compacted after each so many micro-batches.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, state, tenants, batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, state, batch_id)
 
     distinct = feed.dropDuplicates(["change_id"])
     writer = distinct.writeStream.option("checkpointLocation", state.checkpoint).foreachBatch(on_batch)
