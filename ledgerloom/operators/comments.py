@@ -111,6 +111,36 @@ def orphan_comments(comments: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def relink_comments(comments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every version, those lost by the case or outer white space of their entry id led back to the ledger's entry.
+
+    ``repair`` is ``linked`` for versions whose entry the tenant's ledger has as written,
+    ``relinked`` where exactly one of its entries is alike, ``ambiguous`` where several are,
+    and ``unknown`` where none is.  ``old_entry_id`` keeps the id from before.
+    """
+    entries = ledger.select(*ENTRY_KEYS).distinct()
+    alike = entries.groupBy("client_id", _strip("entry_id").alias("_loose")).agg(
+        F.count("*").alias("_alike"), F.min("entry_id").alias("_entry")
+    )
+    exact = entries.withColumn("_linked", F.lit(True))
+    marked = comments.join(exact, ENTRY_KEYS, "left").withColumn("_loose", _strip("entry_id"))
+    repair = (
+        F.when(F.col("_linked"), "linked")
+        .when(F.col("_alike") == 1, "relinked")
+        .when(F.col("_alike") > 1, "ambiguous")
+        .otherwise("unknown")
+    )
+    new_id = F.when(F.col("repair") == "relinked", F.col("_entry")).otherwise(F.col("entry_id"))
+    return (
+        marked.join(alike, ["client_id", "_loose"], "left")
+        .withColumn("repair", repair)
+        .select(
+            "comment_id", "client_id", new_id.alias("entry_id"), "comment_text", "created_by", "created_at", "updated_at",
+            F.col("entry_id").alias("old_entry_id"), "repair",
+        )
+    )
+
+
 def comment_activity(comments: DataFrame) -> DataFrame:
     """Review activity per tenant and month of the version's last change.
 

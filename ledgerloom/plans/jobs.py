@@ -40,7 +40,7 @@ from ledgerloom.plans import comment_impact as ci
 from ledgerloom.plans import report as rp
 from ledgerloom.plans import report_requests as rr
 from ledgerloom.plans import sync as sy
-from ledgerloom.schemas import COMMENTS, GRANTS, LEDGER, REPLICA, REPORT_COLUMNS, TENANTS, USERS, simple_schema
+from ledgerloom.schemas import COMMENT_FEED, COMMENTS, GRANTS, LEDGER, REPLICA, REPORT_COLUMNS, TENANTS, USERS, simple_schema
 from ledgerloom.sources.sinks import JobOutput, materialize, read_back, write_table
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import comment_sync as cs
@@ -185,6 +185,20 @@ def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.orphan_comments(_t(spark, data_dir, "entry_comments"), _t(spark, data_dir, "ledger_lines"))
 
 
+def relink_comments(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Repair entry ids that differ from the ledger's in case or outer white space only.
+
+    Writes the repaired log, and beside it the changed and the ambiguous versions for review.
+    """
+    out = out or JobOutput.create(spark, "relink_comments")
+    repaired = cm.relink_comments(_t(spark, data_dir, "entry_comments"), _t(spark, data_dir, "ledger_lines"))
+    write_table(repaired, out.path("repaired"))
+    stored = spark.read.schema(repaired.schema).parquet(out.path("repaired"))
+    write_table(stored.select(*ch.LOG_COLUMNS), out.path("log"))
+    write_table(stored.filter(F.col("repair").isin("relinked", "ambiguous")), out.path("review"))
+    return stored
+
+
 # --- statement ----------------------------------------------------------------
 
 
@@ -297,6 +311,22 @@ def monthly_account_history(
     return read_back(spark, out.path("history"), history.schema).select(*history.columns)
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's report, written once for jobs that read it more than once."""
+    tables = [_t(spark, data_dir, name) for name in ("ledger_lines", "entry_comments", "tenants")]
+    return materialize(rp.monthly_lines(*tables), "monthly-lines")
+
+
+def monthly_statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The displayed statement of every month at once."""
+    return rp.statement_history(_history(spark, data_dir), _t(spark, data_dir, "tenants"))
+
+
+def carry_comments_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drafts for report lines without a comment: what the account line last showed in an earlier month."""
+    return rp.carry_comments_forward(_history(spark, data_dir))
+
+
 def tenant_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.tenant_month_totals(_t(spark, data_dir, "ledger_lines"), _t(spark, data_dir, "tenants"))
 
@@ -662,16 +692,24 @@ def stream_login_last_seen(spark: SparkSession, data_dir: str, out: JobOutput |
     )
 
 
-def stream_comment_sync(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
-    """Run the comment sync stream once over the feed; return the final log."""
-    out = out or JobOutput.create(spark, "stream_comment_sync")
+def _run_comment_sync(spark: SparkSession, data_dir: str, out: JobOutput) -> cs.SyncState:
     state = cs.SyncState(root=out.path("state"), replica=out.path("replica"))
     write_table(_t(spark, data_dir, "comment_replica"), state.replica, partition_by=["client_id"])
     cs.initialise(spark, state, _t(spark, data_dir, "entry_comments"))
     feed = stream_table(spark, data_dir, "comment_feed", max_files_per_trigger=1)
-    query = cs.start_comment_sync(spark, feed, _t(spark, data_dir, "tenants"), state)
-    query.awaitTermination()
-    return cs.current_log(spark, state)
+    cs.start_comment_sync(spark, feed, _t(spark, data_dir, "tenants"), state).awaitTermination()
+    return state
+
+
+def stream_comment_sync(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Run the comment sync stream once over the feed; return the final log."""
+    return cs.current_log(spark, _run_comment_sync(spark, data_dir, out or JobOutput.create(spark, "stream_comment_sync")))
+
+
+def stream_comment_sync_quarantine(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Run the comment sync stream once over the feed; return the changes it refused, with the reasons."""
+    state = _run_comment_sync(spark, data_dir, out or JobOutput.create(spark, "stream_comment_sync_quarantine"))
+    return spark.read.parquet(state.quarantine).select(*COMMENT_FEED.fieldNames(), "reject_reason")
 
 
 # --- sequential registry replays -----------------------------------------------------
@@ -719,6 +757,12 @@ def apply_admin_requests(spark: SparkSession, data_dir: str, out: JobOutput | No
     return spark.read.parquet(out.path("outcomes"))
 
 
+def admin_request_outcomes(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """The outcome of every administrative request, each seeing the effects of earlier ones."""
+    out = out or JobOutput.create(spark, "admin_request_outcomes")
+    return apply_admin_requests(spark, data_dir, out).select("request_id", "action", "outcome")
+
+
 # --- further reports ------------------------------------------------------------------
 
 

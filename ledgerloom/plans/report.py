@@ -344,6 +344,35 @@ def tenant_month_totals(ledger: DataFrame, tenants: DataFrame) -> DataFrame:
     )
 
 
+def statement_history(history: DataFrame, tenants: DataFrame) -> DataFrame:
+    """The statement of every month of ``history`` (see :func:`monthly_lines`), each computed alone.
+
+    A tenant and month together take the tenant's place in the statement, so all months
+    are one plan.  Every tenant has a total in every month.
+    """
+    # One value per month, from the first booked one to the last.
+    months = history.agg(F.collect_set("month_start").alias("_months"))
+    each = tenants.select("client_id").join(months).select("client_id", F.explode("_months").alias("month_start"))
+    key = F.struct("client_id", "month_start")
+    rows = statement_rows(history.withColumn("client_id", key), each.select(key.alias("client_id")))
+    return rows.select("client_id.*", *STATEMENT_COLUMNS[1:], "comment_text")
+
+
+def carry_comments_forward(history: DataFrame) -> DataFrame:
+    """For each report line without a comment, the one that the same account last showed in an earlier month.
+
+    The window holds one row per month of an account line.
+    """
+    comment = F.struct(F.col("month_start").alias("from_month"), "comment_text", "comment_by", "comment_date")
+    earlier = Window.partitionBy(*LINE_KEYS).orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(F.col("comment_text").isNotNull(), comment), ignorenulls=True).over(earlier)
+    return (
+        history.withColumn("_last", last)
+        .filter("comment_text is null and _last is not null")
+        .select("client_id", "month_start", "line_no", *LINE_KEYS[1:], "entry_id", "_last.*")
+    )
+
+
 def comment_coverage(history: DataFrame) -> DataFrame:
     """Per tenant and month, the share of report lines that carry a comment."""
     return (
