@@ -37,6 +37,10 @@ ROUNDS = 1
 _NOISE = 64
 _WORD_NOISE = 4
 _BATCH = 8192
+_SCORED_BATCH = 32768
+# A training task hands on its whole parameters, so it reads at least so many bytes of text
+# where there are more of them than processors.
+TASK_BYTES = 256 << 20
 _RATE = 0.05
 _BLOCK_ROWS = 4096
 
@@ -99,9 +103,9 @@ class Parameters:
     def log_probabilities(self, vocabulary: Vocabulary, tokens: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """Natural logarithms: the token's class among all classes, and the token in its class."""
         out = np.empty(len(tokens))
-        for at in range(0, len(tokens), _BATCH):
-            w = tokens[at : at + _BATCH]
-            h, classes = self.meaning(before[at : at + _BATCH], earlier[at : at + _BATCH]), vocabulary.classes[w]
+        for at in range(0, len(tokens), _SCORED_BATCH):
+            w = tokens[at : at + _SCORED_BATCH]
+            h, classes = self.meaning(before[at : at + _SCORED_BATCH], earlier[at : at + _SCORED_BATCH]), vocabulary.classes[w]
             every = h @ self.target.T
             score = every[np.arange(len(w)), classes] - np.log(np.exp(every, out=every).sum(axis=1))
             order = np.argsort(classes.astype(np.uint16), kind="stable")
@@ -110,7 +114,7 @@ class Parameters:
                 rows, first = order[cuts[k] : cuts[k + 1]], vocabulary.first[k]
                 inside = h[rows] @ self.word[first : vocabulary.first[k + 1]].T
                 score[rows] += inside[np.arange(len(rows)), w[rows] - first] - np.log(np.exp(inside, out=inside).sum(axis=1))
-            out[at : at + _BATCH] = score
+            out[at : at + _SCORED_BATCH] = score
         return out
 
 
@@ -287,27 +291,31 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     each text; a null text is only an end.  ``n_known`` counts tokens that occur in
     training, ``train_tokens`` all training tokens.  ``base_score`` takes each token by
     its training count plus one alone; ``score`` is the model's.  Without training
-    texts every token is unknown and scores are finite.
+    texts every token is unknown and scores are finite.  Repeated rows and ids are
+    scored each for itself.
     """
     spark = docs.sparkSession
     learned = with_library(training.select(F.col("text").cast("binary")))
     counts = materialize(learned.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    vocabulary = _vocabulary(counts, training.count())
+    texts, size = training.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    vocabulary = _vocabulary(counts, texts)
     sent = spark.sparkContext.broadcast(vocabulary)
 
     model = _start(vocabulary)
+    few = learned.coalesce(max(spark.sparkContext.defaultParallelism, size // TASK_BYTES))
     for _ in range(ROUNDS):
-        passes = learned.mapInArrow(partial(_train, vocabulary=sent, start=spark.sparkContext.broadcast(model)), _SUMS)
+        passes = few.mapInArrow(partial(_train, vocabulary=sent, start=spark.sparkContext.broadcast(model)), _SUMS)
         # Tasks' parameters are added up place by place before they reach the driver.
         model = _averaged(model, passes.repartition("table", "first").mapInArrow(_add_up, _SUMS).toPandas())
     texts = docs.select("doc_id", F.col("text").cast("binary"))
     scored = texts.mapInArrow(partial(_score, vocabulary=sent, model=spark.sparkContext.broadcast(model)), _TEXT)
-    scored = materialize(scored, "text-scores")
+    # Repeated ids are rows of their own.
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
 
-    tail = scored.select("doc_id", F.explode(F.arrays_zip("tail", "tail_n")).alias("t")).select("doc_id", "t.tail", "t.tail_n")
+    tail = scored.select("row", F.explode(F.arrays_zip("tail", "tail_n")).alias("t")).select("row", "t.tail", "t.tail_n")
     looked_up = (
         tail.join(counts, tail["tail"] == counts["word"])
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.sum("tail_n").alias("tail_known"), F.sum(F.col("tail_n") * F.log10(F.col("n") + 1)).alias("tail_logs"))
     )
     end_log = float(np.log10(vocabulary.ends + 1))
@@ -316,7 +324,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     shared_words = vocabulary.distinct - (vocabulary.ends > 0) - len(vocabulary.words)
     shared_weight = float(np.log10(vocabulary.class_counts[-1] + shared_words + 1))
     tail_logs = F.coalesce("tail_logs", F.lit(0.0))
-    return scored.join(looked_up, "doc_id", "left").select(
+    return scored.join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("head_known") + F.coalesce("tail_known", F.lit(0)) + int(vocabulary.ends > 0)).alias("n_known"),

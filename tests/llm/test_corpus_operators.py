@@ -279,6 +279,13 @@ def test_text_scores(spark, docs, none, small_dir):
     assert language_model.score_texts(docs, none).filter("score < 0").count() == len(TEXTS)
 
 
+def test_rows_of_one_id_look_their_rare_words_up_alone(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 2)
+    frame = spark.createDataFrame([(1, "a b rare"), (1, "a b rare"), (2, "a b a b new")], "doc_id long, text string")
+    found = language_model.score_texts(frame, frame.filter("doc_id = 1")).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in found) == [(1, 4, 4), (1, 4, 4), (2, 6, 5)]
+
+
 def test_word_probabilities_add_up_to_one(spark):
     counts = spark.createDataFrame([(k * 7919, 1 + 5000 // k) for k in range(1, 3001)], "word long, n long")
     vocabulary = language_model._vocabulary(counts, 10)
