@@ -30,6 +30,7 @@ ARC_FIELDS = {
     b"2": ["ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"],
 }
 END_OF_RECORD = "\r\n\r\n"
+_URL_START = re.compile(rb"[A-Za-z][A-Za-z0-9+.-]*://[^ ]*$")
 _PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 _RECORD = (
@@ -47,23 +48,29 @@ def payload_digest(payload: bytes) -> str:
 
 
 def arc_records(data: bytes) -> Iterator[tuple[dict[str, bytes], bytes]]:
-    """Header fields and content of each record of an ARC file; a cut-off last record keeps what is there."""
-    at, fields = 0, ARC_FIELDS[b"1"]
+    """Header fields and content of each record of an ARC file; a cut-off last record keeps what is there.
+
+    A line that is no header is passed over, with what follows it up to the next header.
+    If it is the first part of a URL that holds a line break, it is put before the rest.
+    """
+    at, fields, begun = 0, ARC_FIELDS[b"1"], b""
     while at < len(data):
         end = data.find(b"\n", at)
         end = len(data) if end < 0 else end
         line = data[at:end].rstrip(b"\r")
         at = end + 1
-        if not line:
-            continue  # records are separated by an empty line
         if line.startswith(b"filedesc:"):
             # The version block is described by a version 1 line whatever the file's version.
-            fields = ARC_FIELDS[data[at : at + 1]]
-            values = line.split(b" ")
-            header = {"url": values[0], "ip": values[1], "date": values[2], "mime": values[3], "length": values[-1]}
+            fields = ARC_FIELDS.get(data[at : at + 1], fields)
+            values = line.split(b" ")[:4] + line.split(b" ")[-1:]
+            header = dict(zip(["url", "ip", "date", "mime", "length"], values))
         else:
-            values = line.rsplit(b" ", len(fields))
-            header = dict(zip(["url", *fields], values))
+            header = dict(zip(["url", *fields], line.rsplit(b" ", len(fields))))
+        if not (header.get("length", b"").isdigit() and header["date"].isdigit()):
+            part_of_url = _URL_START.match(line) or (begun and line and b" " not in line)
+            begun = begun + line + b"\n" if part_of_url else b""
+            continue
+        header["url"], begun = begun + header["url"], b""
         length = int(header["length"])
         yield header, data[at : at + length]
         at += length
@@ -102,6 +109,7 @@ def _synthesise(batches: Iterator[pa.RecordBatch], number_header: str) -> Iterat
             for content in batch.column(0):
                 for header, block in arc_records(_plain(content.as_py())):
                     url, date = header["url"].decode("utf-8", "replace"), header["date"].decode()
+                    url = url.replace("\r", "%0D").replace("\n", "%0A")
                     head, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
                     kind = "warcinfo" if url.startswith("filedesc:") else "response" if head else "resource"
                     number, digest = _header(head, number_header), payload_digest(payload)
@@ -148,6 +156,8 @@ def convert_arc_files(spark: SparkSession, arc_path: str, warc_path: str, number
     largest number keeps the payload and the others become revisits of it.  The
     number comes from the HTTP header ``number_header``; records without one are all
     stored in full.  A file is read whole by one task, as ARC files have about 100 MB.
+    Malformed header lines are passed over (see :func:`arc_records`); repeated records
+    have the same identifier, and each is written.
     """
     files = spark.read.format("binaryFile").load(arc_path).select("content")
     records = with_library(files).mapInArrow(partial(_synthesise, number_header=number_header), _RECORD)

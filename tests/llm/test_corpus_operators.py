@@ -331,6 +331,16 @@ def test_arc_files_become_warc_files(spark, tmp_path):
         assert (r.record_type, r.refers_to_record) == (("revisit", names[5]) if r.number in (1, 2) else ("response", None))
 
 
+def test_broken_arc_header_lines_lose_no_other_record():
+    def record(url, content, length=None):
+        return f"{url} 192.0.2.1 20010203040506 text/html {length or len(content)}\n{content}\n"
+
+    data = record("http://a/", "one") + record("http://b/\nc\nd", "two") + "http://no fields\nlost text\n\n"
+    data += record("http://c/", "three", "x3") + record("http://d/", "four") + record("http://e/", "cut off", 90)
+    found = [(header["url"], content) for header, content in archives.arc_records(data.encode())]
+    assert found == [(b"http://a/", b"one"), (b"http://b/\nc\nd", b"two"), (b"http://d/", b"four"), (b"http://e/", b"cut off\n")]
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     items = [" ".join(re.findall(r"\w+", r.text.lower())) for r in spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()]
