@@ -5,6 +5,9 @@ tokens, for one more segment, and for its loss-bearing tokens.  Sequences are
 filled one after the other; each time the example that fits and whose needs
 point most along the room that is left (largest dot product) goes in.
 
+Documents for pre-training may be cut.  When none fits any more, one is cut to
+fill the room that is left, so only the last sequence of a pool has padding.
+
 Packing runs where the examples already are, without a shuffle: every task
 fills sequences from a bounded pool of its own rows.
 """
@@ -27,41 +30,12 @@ from ledgerloom.llm.tasks import with_library
 from ledgerloom.llm.words import text_groups
 
 POOL = 20_000
+POOL_IDS = 1 << 22
 _FULL = 0.98
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def token_pieces(
-    docs: DataFrame, max_tokens: int = 1024, tokenizer: str | None = None, end_id: int = 0
-) -> DataFrame:
-    """Documents as token pieces of at most ``max_tokens``: ``PIECES``.
-
-    A document's ids end with ``end_id`` and are cut every ``max_tokens``, so each
-    id lies in exactly one piece.  A null or empty text is the end id alone.
-    ``ids_crc32`` covers the piece's ids as little-endian unsigned 32-bit integers.
-    """
-    cut = partial(_cut, max_tokens=max_tokens, path=tokenizer or default_tokenizer(), end_id=end_id)
-    return with_library(docs.select("doc_id", "text")).mapInArrow(cut, PIECES)
-
-
-def _cut(batches: Iterator[pa.RecordBatch], max_tokens: int, path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    end = np.array([end_id], dtype=ID_BYTES).tobytes()
-    step = max_tokens * ID_BYTES.itemsize
-    for batch in batches:
-        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        rows = []
-        for lo, hi in text_groups([t or "" for t in texts]):
-            for doc_id, data in zip(ids[lo:hi], encoder(path).encode(texts[lo:hi])):
-                data += end
-                total = len(data) // ID_BYTES.itemsize
-                for at in range(0, len(data), step):
-                    part = data[at : at + step]
-                    rows.append((doc_id, at // 4, len(part) // 4, zlib.crc32(part), total))
-        columns = zip(*rows) if rows else [[]] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=PIECES.replace(" long", "").split(", "))
-
-
 def pack_examples(
     examples: DataFrame,
     tokens: str = "tokens",
@@ -103,7 +77,10 @@ def _pack(frames: Iterator[pd.DataFrame], tokens: str, loss_tokens: str, limits:
 def fill_sequences(
     frame: pd.DataFrame, tokens: str, loss_tokens: str, limits: np.ndarray, first_id: int, last: bool = False
 ) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Pack ``frame``; unless ``last``, rows of badly filled sequences come back for the next pool."""
+    """Pack ``frame``; unless ``last``, rows of badly filled sequences come back for the next pool.
+
+    Where they are most of a pool, nothing fits them better, and their sequences stay.
+    """
     needs = np.ones((len(frame), 3), dtype=np.int64)
     needs[:, 0] = frame[tokens].fillna(0)
     needs[:, 2] = frame[loss_tokens].fillna(0)
@@ -140,23 +117,94 @@ def fill_sequences(
         placed += len(members)
         current += 1
     done = frame.assign(sequence_id=sequence, offset=offset)
-    return (done, frame[:0]) if last else (done[~poor], frame[poor])
+    return (done, frame[:0]) if last or poor.sum() > POOL // 2 else (done[~poor], frame[poor])
+
 
+def pack_documents(
+    docs: DataFrame, max_tokens: int = 1024, tokenizer: str | None = None, end_id: int = 0, max_segments: int | None = None
+) -> DataFrame:
+    """Whole documents cut and packed for pre-training, where every token bears loss.
+
+    Returns ``PIECES`` with ``sequence_id`` and ``offset``.  A document's ids end with
+    ``end_id``, and each id lies in exactly one piece; a null or empty text is the end
+    id alone.  ``ids_crc32`` covers a piece's ids as little-endian unsigned 32-bit
+    integers.  A sequence has room for ``max_tokens`` ids and, where given,
+    ``max_segments`` pieces.  An empty table gives no rows.
+    """
+    limits = np.array([max_tokens, max_segments or max_tokens, max_tokens], dtype=np.int64)
+    pack = partial(_pack_texts, path=tokenizer or default_tokenizer(), end_id=end_id, limits=limits)
+    return with_library(docs.select("doc_id", "text")).mapInArrow(pack, f"{PIECES}, sequence_id long, offset long")
 
-def pack_documents(docs: DataFrame, max_tokens: int = 1024, tokenizer: str | None = None) -> DataFrame:
-    """Whole documents packed for pre-training, where every token bears loss.
 
-    Returns ``PIECES`` with ``sequence_id`` and ``offset``.  An empty table gives no rows.
+def _pack_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int, limits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    end = np.array([end_id], dtype=ID_BYTES).tobytes()
+    next_id = TaskContext.get().partitionId() << 40
+    docs: list[int] = []
+    encoded: list[bytes] = []
+    held = 0
+    for batch in batches:
+        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for lo, hi in text_groups([t or "" for t in texts]):
+            new = [data + end for data in encoder(path).encode(texts[lo:hi])]
+            docs += ids[lo:hi]
+            encoded += new
+            held += sum(map(len, new)) // ID_BYTES.itemsize
+            if held >= POOL_IDS:
+                yield _packed(docs, encoded, limits, next_id)
+                next_id, held, docs, encoded = next_id + held, 0, [], []
+    if docs:
+        yield _packed(docs, encoded, limits, next_id)
+
+
+def _packed(docs: list[int], encoded: list[bytes], limits: np.ndarray, first_id: int) -> pa.RecordBatch:
+    sizes = np.array([len(data) // ID_BYTES.itemsize for data in encoded], dtype=np.int64)
+    text, start, length, sequence, offset = cut_to_fill(sizes, limits)
+    ends = start + length
+    sums = [
+        zlib.crc32(memoryview(encoded[i])[a * ID_BYTES.itemsize : b * ID_BYTES.itemsize])
+        for i, a, b in zip(text.tolist(), start.tolist(), ends.tolist())
+    ]
+    ids = pa.array(docs, pa.int64()).take(pa.array(text))
+    columns = [ids, start, length, pa.array(sums, pa.int64()), sizes[text], first_id + sequence, offset]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*PIECES.replace(" long", "").split(", "), "sequence_id", "offset"])
+
+
+def cut_to_fill(sizes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Cut documents of ``sizes`` tokens, at least one each, and pack the pieces.
+
+    Returns the pieces' document numbers, starts, lengths, sequences and offsets, one
+    row each.  Only the last sequence has room left, unless it is full of segments.
     """
-    limits = np.array([max_tokens, max_tokens, max_tokens], dtype=np.int64)
-    cut = partial(_cut, max_tokens=max_tokens, path=tokenizer or default_tokenizer(), end_id=0)
-    # Both steps in one Python process: the pieces don't travel, and memory is needed once.
-    return with_library(docs.select("doc_id", "text")).mapInArrow(
-        partial(_cut_and_pack, cut=cut, limits=limits), f"{PIECES}, sequence_id long, offset long"
-    )
-
-
-def _cut_and_pack(batches: Iterator[pa.RecordBatch], cut, limits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    frames = (batch.to_pandas() for batch in cut(batches))
-    for frame in _pack(frames, "length", "length", limits):
-        yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
+    room_of_all = int(limits[0])
+    whole = sizes // room_of_all
+    # A document fills as many sequences by itself as it can; what remains of it is packed with others.
+    text = np.repeat(np.arange(len(sizes)), whole)
+    start = (np.arange(len(text)) - np.repeat(np.cumsum(whole) - whole, whole)) * room_of_all
+    alone = np.stack([text, start, np.full(len(text), room_of_all), np.arange(len(text)), np.zeros(len(text), np.int64)])
+
+    lengths = np.arange(room_of_all)
+    weighted = np.stack([lengths, np.ones_like(lengths), lengths], axis=1) / limits**2
+    waiting: list[list[tuple[int, int]]] = [[] for _ in lengths]
+    for i, (at, length) in enumerate(zip((whole * room_of_all).tolist(), (sizes % room_of_all).tolist())):
+        waiting[length].append((i, at))
+    kinds = np.array([n for n in range(1, room_of_all) if waiting[n]], dtype=np.int64)  # ascending
+    pieces, current = [], len(text)
+    while len(kinds):
+        room, segments = room_of_all, int(limits[1])
+        while room and segments and len(kinds):
+            fits = kinds[: np.searchsorted(kinds, room, side="right")]
+            among = fits if len(fits) else kinds
+            length = int(among[np.argmax(weighted[among] @ (room, segments, room))])
+            i, at = waiting[length].pop()
+            if not waiting[length]:
+                kinds = kinds[kinds != length]
+            taken = min(length, room)
+            if taken < length:
+                rest = length - taken
+                if not waiting[rest]:
+                    kinds = np.insert(kinds, np.searchsorted(kinds, rest), rest)
+                waiting[rest].append((i, at + taken))
+            pieces.append((i, at, taken, current, room_of_all - room))
+            room, segments = room - taken, segments - 1
+        current += 1
+    return np.concatenate([alone, np.array(pieces, dtype=np.int64).reshape(-1, 5).T], axis=1)

@@ -12,11 +12,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerloom.llm import archives, decontamination, embeddings, language, language_model
+from ledgerloom.llm import archives, decontamination, embeddings, encoding, language, language_model
 from ledgerloom.llm import near_duplicates, packing, separators, sharding, token_files
 from ledgerloom.llm.encoding import default_tokenizer, encoder
 
@@ -94,6 +95,47 @@ def test_packing_holds_every_id_once(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_documents_that_share_no_sequence_are_cut_to_fill_it(spark):
+    words = " word" * 601
+    assert len(_ids(words)) == 602
+    same = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.lit(words).alias("text"))
+    used = packing.pack_documents(same).groupBy("sequence_id").agg(F.sum("length").alias("n"))
+    tokens, sequences = used.agg(F.sum("n"), F.count("*")).first()
+    assert tokens == 4000 * 602 and sequences == -(-tokens // 1024)
+
+
+def test_any_mix_of_punctuation_and_digits_encodes_like_the_whole():
+    rng = random.Random(6)
+    parts = [" ", " ", "\n", "ab", "Éa", "12", "٣", "²", "'", "s", "_", "%%", ".", "-", "ª", "\u0301", "€", "\0", "\r"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 20))) for _ in range(5000)]
+    few = encoding.TextEncoder(default_tokenizer(), memory=50)
+    for at in range(0, len(texts), 100):
+        for text, found in zip(texts[at : at + 100], few.encode(texts[at : at + 100])):
+            assert found == _ids(text)[:-1].tobytes(), text
+
+
+@pytest.mark.parametrize("segments", [3, 64])
+def test_cut_pieces_cover_documents_and_fill_sequences(segments):
+    sizes = np.random.default_rng(segments).integers(1, 200, size=500)
+    text, start, length, sequence, offset = packing.cut_to_fill(sizes, np.array([64, segments, 64]))
+    for i, size in enumerate(sizes):
+        own = np.argsort(start[text == i])
+        assert start[text == i][own].tolist() == [0, *np.cumsum(length[text == i][own])[:-1]]
+        assert length[text == i].sum() == size
+    used, pieces = np.bincount(sequence, length), np.bincount(sequence)
+    assert used.max() <= 64 and pieces.max() <= segments
+    assert ((used == 64) | (pieces == segments))[:-1].all()
+    for k in range(len(used)):
+        own = np.argsort(offset[sequence == k])
+        assert offset[sequence == k][own].tolist() == [0, *np.cumsum(length[sequence == k][own])[:-1]]
+
+
+def test_examples_that_share_no_sequence_leave_the_pool():
+    frame = pd.DataFrame({"tokens": np.full(packing.POOL, 602), "loss_tokens": 0})
+    packed, rest = packing.fill_sequences(frame, "tokens", "loss_tokens", np.array([1024, 256, 1024]), 0)
+    assert len(packed) == packing.POOL and len(rest) == 0
+
+
 def test_packing_respects_all_three_limits(spark):
     rng = np.random.default_rng(0)
     examples = [(i, int(t), int(min(t, 50) * rng.random())) for i, t in enumerate(rng.integers(1, 60, size=400))]
