@@ -3,7 +3,9 @@
 A text's distinct word shingles are spread over buckets; each bucket keeps its
 smallest hash as a leading-zero count and a few mantissa bits.  Bands of these
 registers propose pairs, an estimate from the registers (corrected for chance
-collisions) thins them out, and the full shingle sets decide.
+collisions) thins them out, and the full shingle sets decide.  A short text leaves
+buckets empty; these borrow from used ones, so a band always asks for several
+equal minima and one common phrase brings no short texts together.
 
 Copies are never expanded into all pairs.  Texts with the same shingles are
 one text from the start.  In each band bucket, the text that shares most buckets
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,13 +64,28 @@ def registers_of(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def bands_of(registers: np.ndarray) -> pa.Array:
-    """One key per band, null for a band without a used register."""
-    bands = registers[: len(registers) // BAND * BAND].reshape(-1, BAND).astype(np.uint64)
+@lru_cache(maxsize=1)
+def _lenders() -> np.ndarray:
+    """For each register the places of all registers in the order in which it borrows from them."""
+    return np.random.default_rng(0).permuted(np.tile(np.arange(REGISTERS, dtype=np.uint8), (REGISTERS, 1)), axis=1)
+
+
+def filled_bands(registers: np.ndarray) -> np.ndarray:
+    """One row per band: its registers' values with the numbers of their buckets, empty registers borrowing both."""
+    values = (np.arange(REGISTERS, dtype=np.uint64) << np.uint64(16)) | registers
+    empty, used = np.flatnonzero(registers == _EMPTY), np.flatnonzero(registers != _EMPTY)
+    if len(empty):
+        values[empty] = values[used[_lenders()[empty[:, None], used].argmin(axis=1)]]
+    return values[: REGISTERS // BAND * BAND].reshape(-1, BAND)
+
+
+def bands_of(registers: np.ndarray) -> np.ndarray:
+    """One key per band, for a text with at least one shingle."""
+    bands = filled_bands(registers)
     keys = np.arange(len(bands), dtype=np.uint64)
     for k in range(BAND):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, k])
-    return pa.array(keys.view(np.int64), mask=(bands == _EMPTY).all(axis=1))
+    return keys.view(np.int64)
 
 
 def may_reach(least: float, a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -102,11 +119,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         )
 
 
-def _lists(bands: list[pa.Array | None]) -> pa.Array:
+def _lists(bands: list[np.ndarray | None]) -> pa.Array:
     """A column of the given lists."""
     begins = np.cumsum([0, *(0 if b is None else len(b) for b in bands)])
     offsets = pa.array(begins, pa.int32(), mask=np.array([b is None for b in bands] + [False]))
-    return pa.ListArray.from_arrays(offsets, pa.concat_arrays([pa.array([], pa.int64()), *(b for b in bands if b is not None)]))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *(b for b in bands if b is not None)])))
 
 
 def _promising(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -132,7 +149,7 @@ def _still_open(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         if component.min() == component.max():
             continue
         registers = _matrix(run.column(8).combine_chunks())
-        bands = registers[:, : REGISTERS // BAND * BAND].reshape(len(ids), -1, BAND)
+        bands = np.array([filled_bands(r) for r in registers])
         found = []
         for i in np.flatnonzero(part == low[0]):
             j = np.flatnonzero((part == high[0]) & (component != component[i]))
@@ -142,7 +159,7 @@ def _still_open(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             if len(j):
                 j = j[may_reach(percent / 100, registers[i], registers[j], sizes[i], sizes[j])]
             if len(j):
-                shared = (bands[i] == bands[j]).all(axis=2) & (bands[i] != _EMPTY).any(axis=1)
+                shared = (bands[i] == bands[j]).all(axis=2)
                 j = j[shared.argmax(axis=1) == slot[0]]
                 found.append(np.sort(np.column_stack([np.full(len(j), ids[i]), ids[j]]), axis=1))
         if found:
@@ -200,7 +217,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     copies = sketches.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("text_id"))
     single = sketches.join(copies.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
 
-    in_bands = single.select("doc_id", "n_shingles", F.posexplode("bands").alias("slot", "band")).filter("band is not null")
+    # A smaller set differs too much from any other but its copies, even by one shingle.
+    in_bands = single.filter(f"100 * n_shingles >= {percent} * (n_shingles + 1)").select(
+        "doc_id", "n_shingles", F.posexplode("bands").alias("slot", "band")
+    )
     crowds = in_bands.groupBy("band").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     shared = materialize(in_bands.join(crowds, "band"), "near-bands")
     involved = shared.select("doc_id").distinct()

@@ -220,6 +220,29 @@ def test_short_texts_that_resemble_each_other_but_not_the_centre_are_linked(spar
     assert {r.doc_id: r.component_id for r in found} == want
 
 
+def _band_keys(texts, size=3):
+    return [near_duplicates.bands_of(near_duplicates.registers_of(s)) for s in near_duplicates.shingle_sets(texts, size)]
+
+
+@pytest.mark.parametrize("words", [10, 50])
+def test_one_common_phrase_fills_no_bucket(words):
+    rng = np.random.default_rng(words)
+    texts = [b"thanks for the " + " ".join(map(str, rng.integers(1 << 40, size=words - 3))).encode() for _ in range(4000)]
+    assert max(Counter(np.concatenate(_band_keys(texts)).tolist()).values()) <= 3
+
+
+@pytest.mark.parametrize("words", [16, 22, 50, 400])
+def test_similar_texts_of_any_length_share_a_band(words):
+    rng = np.random.default_rng(words)
+    pairs = []
+    while len(pairs) < 1500:
+        long = list(map(str, rng.integers(1 << 40, size=words)))
+        cut = int(0.15 * (words - 2))  # leaves 85 % of the shingles or a little more
+        pairs.append((" ".join(long).encode(), " ".join(long[cut:]).encode()))
+    keys = _band_keys([t for pair in pairs for t in pair])
+    assert all((a == b).any() for a, b in zip(keys[::2], keys[1::2]))
+
+
 def test_texts_of_one_repeated_word_are_copies(spark):
     rows = [(2 * k + more, " ".join([f"w{k}"] * (3 + more))) for k in range(500) for more in (0, 1)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
