@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -72,8 +72,7 @@ def effective_access(
     """Every (user, tenant) pair the policy allows, with ``via``.
 
     Admin pairs are the product of the admin users with the registry; that
-    product is the result itself, and the admin side is size-checked before it
-    is broadcast.
+    product is the result itself.
     """
     _check_policy(policy)
     tenant_ids = tenants.select("client_id")
@@ -95,6 +94,39 @@ def effective_access(
     )
 
 
+def access_history(tenants: DataFrame, roles: DataFrame, role_periods: DataFrame, grant_periods: DataFrame) -> DataFrame:
+    """Unbroken periods in which a user could see a tenant, as admin or by a grant.
+
+    ``tenants``, ``role_periods`` and ``grant_periods`` say from when to when tenants
+    stood and users held roles and grants; a NULL ``valid_from`` or ``valid_to`` has no
+    bound.  What was opened and closed at one moment never counted.  Periods that
+    overlap or touch are one, so a grant to an admin changes nothing.
+    """
+    admins = role_periods.join(roles.filter(F.col("role_name") == ADMIN_ROLE).select("role_id"), "role_id", "left_semi")
+    stood = tenants.select("client_id", F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+    pairs = stood.crossJoin(admins.select("user_id", "valid_from", "valid_to")).unionByName(
+        grant_periods.select("user_id", "client_id", "valid_from", "valid_to").join(stood, "client_id")
+    )
+    # greatest and least pass over NULLs, which here means no bound.
+    periods = pairs.select(
+        "user_id", "client_id", F.greatest("valid_from", "_from").alias("valid_from"), F.least("valid_to", "_to").alias("valid_to")
+    ).filter("valid_from is null or valid_to is null or valid_from < valid_to")
+    pair = Window.partitionBy("user_id", "client_id").orderBy("valid_from")
+    earlier = pair.rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.max("valid_to").over(earlier) < F.col("valid_from")
+    still_open = F.coalesce(F.max(F.col("valid_to").isNull()).over(earlier), F.lit(False))
+    return (
+        periods.withColumn("_new", F.coalesce(ended & ~still_open, F.lit(False)))
+        .withColumn("_period", F.count_if("_new").over(pair.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", "client_id", "_period")
+        .agg(
+            F.when(F.count_if(F.col("valid_from").isNull()) == 0, F.min("valid_from")).alias("valid_from"),
+            F.when(F.count_if(F.col("valid_to").isNull()) == 0, F.max("valid_to")).alias("valid_to"),
+        )
+        .drop("_period")
+    )
+
+
 def check_access(
     requests: DataFrame,
     users: DataFrame,

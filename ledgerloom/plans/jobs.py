@@ -27,6 +27,7 @@ from ledgerloom.operators import statement as st
 from ledgerloom.operators import tenants as tn
 from ledgerloom.operators import users as us
 from ledgerloom.operators.access import (
+    access_history as _access_history,
     check_access as _check_access,
     effective_access as _effective_access,
     eligible_users as _eligible_users,
@@ -46,6 +47,7 @@ from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import comment_sync as cs
 from ledgerloom.streaming import latest_comments as lc
 from ledgerloom.streaming import logins as lg_stream
+from ledgerloom.streaming import monthly_reports as mr
 from ledgerloom.streaming.sources import stream_table
 
 # Month reported when a caller names none.
@@ -712,6 +714,15 @@ def stream_comment_sync_quarantine(spark: SparkSession, data_dir: str, out: JobO
     return spark.read.parquet(state.quarantine).select(*COMMENT_FEED.fieldNames(), "reject_reason")
 
 
+def stream_monthly_reports(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """Run the report stream once over all postings and comment changes; return the published reports."""
+    state = mr.ReportState((out or JobOutput.create(spark, "stream_monthly_reports")).path("state"))
+    mr.initialise(spark, state, _t(spark, data_dir, "entry_comments"))
+    ledger, feed = (stream_table(spark, data_dir, name, max_files_per_trigger=1) for name in ("ledger_lines", "comment_feed"))
+    mr.start_monthly_reports(spark, ledger, feed, _t(spark, data_dir, "tenants"), state).awaitTermination()
+    return mr.published_reports(spark, state)
+
+
 # --- sequential registry replays -----------------------------------------------------
 
 
@@ -763,6 +774,16 @@ def admin_request_outcomes(spark: SparkSession, data_dir: str, out: JobOutput |
     return apply_admin_requests(spark, data_dir, out).select("request_id", "action", "outcome")
 
 
+def access_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who could see which tenant's figures, from when to when, by the administrative log."""
+    roles = _t(spark, data_dir, "access_roles")
+    replay = al.replay_admin_log(
+        _t(spark, data_dir, "tenants"), roles, _t(spark, data_dir, "app_users"), _t(spark, data_dir, "tenant_grants"),
+        _t(spark, data_dir, "admin_requests"),
+    )
+    return _access_history(replay.tenant_periods, roles, replay.role_periods, replay.grant_periods)
+
+
 # --- further reports ------------------------------------------------------------------
 
 

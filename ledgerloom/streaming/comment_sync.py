@@ -193,7 +193,10 @@ def _publish(spark: SparkSession, state: SyncState, touched: DataFrame, batch_id
     clear_partitions(held, touched.join(log, "client_id", "left_anti"), "client_id")
 
 
-def apply_batch(spark: SparkSession, state: SyncState, tenants: DataFrame, batch: DataFrame, batch_id: int) -> None:
+def record_changes(
+    spark: SparkSession, state: SyncState, tenants: DataFrame, batch: DataFrame, batch_id: int
+) -> DataFrame:
+    """Append a batch's accepted changes to the state and return them; refused ones go to quarantine."""
     validated = ch.validate_changes(batch, tenants)
     staged = f"{state.staging}/validated/batch_id={batch_id}"
     write_table(validated, staged)
@@ -211,6 +214,11 @@ def apply_batch(spark: SparkSession, state: SyncState, tenants: DataFrame, batch
     )
     _append(appended, state.versions, batch_id)
     _append(deletes, state.tombstones, batch_id)
+    return accepted
+
+
+def apply_batch(spark: SparkSession, state: SyncState, tenants: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    accepted = record_changes(spark, state, tenants, batch, batch_id)
     _publish(spark, state, accepted.select("client_id").distinct(), batch_id)
 
 
