@@ -5,12 +5,17 @@ exceeds a threshold in.  Directions come from a product code: one random codewor
 for each half of a randomly rotated vector, so a vector's filters are decoded from
 two short lists of scores.  Vectors that point the same way share some filter;
 those that share one are compared by exact cosine.
+
+The codewords grow with the square root of the largest label, so that the filters
+keep pace with its vectors: each vector belongs to about as many filters, with about as
+many others in them, however many vectors there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,45 +26,59 @@ from ledgerloom.llm.tasks import sorted_runs, with_library
 from ledgerloom.operators.components import connected_components
 from ledgerloom.sources.sinks import materialize
 
-CODEWORDS = 128
 # Independent codes: a close pair that one of them separates is nearly always joined by another.
 CODES = 2
-# How many of a code's 16384 filters a vector belongs to, on average.
-FILTERS = 22
+# Codewords for each half: with the most, filter numbers still fit in 31 bits.
+LEAST_CODEWORDS, MOST_CODEWORDS = 128, 1 << 15
+# How many of a code's filters a vector belongs to, on average: with the fewest codewords, and more each time they double.
+FILTERS, MORE_FILTERS = 26, 6
 _CELL = 1000
 
 
+def codewords_for(vectors: int) -> int:
+    """Codewords of each half where the largest label has so many ``vectors``: four times their root, as a power of two."""
+    wanted = 1 << max(4 * isqrt(vectors) - 1, 0).bit_length()
+    return min(max(wanted, LEAST_CODEWORDS), MOST_CODEWORDS)
+
+
 @lru_cache(maxsize=8)
-def _code(dimensions: int, number: int) -> tuple[np.ndarray, np.ndarray, float]:
+def _code(dimensions: int, number: int, codewords: int) -> tuple[np.ndarray, np.ndarray, float]:
     """A rotation, the codewords of both halves, and the threshold; the same in every task."""
     rng = np.random.default_rng(number)
     rotation = np.linalg.qr(rng.standard_normal((dimensions, dimensions)))[0]
     half = dimensions // 2
-    words = [rng.standard_normal((CODEWORDS, n)) for n in (half, dimensions - half)]
+    words = [rng.standard_normal((codewords, n)) for n in (half, dimensions - half)]
     scaled = [w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-12) * np.sqrt(w.shape[1]) for w in words]
-    trial = rng.standard_normal((400, dimensions))
+    trial = rng.standard_normal((200, dimensions))
     trial /= np.linalg.norm(trial, axis=1, keepdims=True)
-    scores = (trial[:, :half] @ scaled[0].T)[:, :, None] + (trial[:, half:] @ scaled[1].T)[:, None, :]
-    return rotation, np.hstack(scaled), float(np.quantile(scores, 1 - FILTERS / CODEWORDS**2))
+    left, right = trial[:, :half] @ scaled[0].T, np.sort(trial[:, half:] @ scaled[1].T, axis=1)
+    wanted = len(trial) * (FILTERS + MORE_FILTERS * np.log2(codewords / LEAST_CODEWORDS))
+    low, high = 0.0, float((left.max(axis=1) + right[:, -1]).max())
+    for _ in range(20):
+        middle = (low + high) / 2
+        above = sum(codewords * codewords - np.searchsorted(b, middle - a).sum() for a, b in zip(left, right))
+        low, high = (middle, high) if above > wanted else (low, middle)
+    return rotation, np.hstack(scaled), high
 
 
-def filters_of(vectors: np.ndarray) -> list[np.ndarray]:
+def filters_of(vectors: np.ndarray, codewords: int = LEAST_CODEWORDS) -> list[np.ndarray]:
     """Sorted filter numbers of each unit vector; each code's best filter always counts."""
     found: list[list[np.ndarray]] = [[] for _ in vectors]
     half = vectors.shape[1] // 2
     for number in range(CODES):
-        rotation, words, threshold = _code(vectors.shape[1], number)
+        rotation, words, threshold = _code(vectors.shape[1], number, codewords)
         turned = vectors @ rotation
         left, right = turned[:, :half] @ words[:, :half].T, turned[:, half:] @ words[:, half:].T
         for filters, a, b in zip(found, left, right):
             bar = min(threshold, a.max() + b.max())
-            first = np.flatnonzero(a + b.max() >= bar)  # only these can reach the threshold with some right half
-            i, j = np.nonzero(a[first, None] + b[None, :] >= bar)
-            filters.append((number * CODEWORDS + first[i]) * CODEWORDS + j)
+            # Only these can reach the threshold with some other half.
+            first, second = np.flatnonzero(a + b.max() >= bar), np.flatnonzero(a.max() + b >= bar)
+            i, j = np.nonzero(a[first, None] + b[None, second] >= bar)
+            filters.append((number * codewords + first[i]) * codewords + second[j])
     return [np.concatenate(filters) for filters in found]
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], codewords: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch.column(1).to_pylist()
         found: list = [None] * len(lists)
@@ -67,10 +86,10 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             vectors = np.array([lists[i] for i in rows], dtype=np.float64)
-            for i, filters in zip(rows, filters_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))):
+            for i, filters in zip(rows, filters_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), codewords)):
                 found[i] = filters
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(found, pa.list_(pa.int32())), pa.array([f.astype("<u2").tobytes() for f in found], pa.binary())],
+            [batch.column(0), pa.array(found, pa.list_(pa.int32())), pa.array([f.astype("<u4").tobytes() for f in found], pa.binary())],
             names=["id", "filters", "packed"],
         )
 
@@ -95,7 +114,7 @@ def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
         if len(rows) == 0:
             continue
         linked, ids, copies = linked[np.ix_(rows, rows)], ids[rows], copies[rows]
-        lists = [np.frombuffer(run.column(9)[int(i)].as_py(), dtype="<u2") for i in rows]
+        lists = [np.frombuffer(run.column(9)[int(i)].as_py(), dtype="<u4") for i in rows]
         earlier = [f[f < here] for f in lists]
         names, column = np.unique(np.concatenate(earlier), return_inverse=True)
         row = np.repeat(np.arange(len(rows)), [len(f) for f in earlier])
@@ -147,7 +166,9 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93) -> Data
     unique = materialize(
         with_library(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
-    filters = materialize(unique.select("id", "embedding").mapInArrow(_decode, "id long, filters array<int>, packed binary"), "vector-filters")
+    largest = unique.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    decode = partial(_decode, codewords=codewords_for(largest))
+    filters = materialize(unique.select("id", "embedding").mapInArrow(decode, "id long, filters array<int>, packed binary"), "vector-filters")
     full = unique.withColumn("width", F.size("embedding").cast("long")).join(filters, "id").withColumn("filter", F.explode("filters"))
     crowds = full.groupBy("label", "width", "filter").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     # A crowded filter is compared in cells of two parts each, so that no task holds it whole.

@@ -307,6 +307,20 @@ def test_vectors_match_brute_force(spark):
     assert embeddings.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_more_vectors_get_more_filters_and_close_ones_still_share_some():
+    rng = np.random.default_rng(3)
+    x, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.standard_normal((2, 1500, 64)))
+    other -= (other * x).sum(axis=1, keepdims=True) * x
+    close = 0.93 * x + np.sqrt(1 - 0.93**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    strangers = []
+    for vectors in (100, 10_000, 1_000_000):
+        codewords = embeddings.codewords_for(vectors)
+        found, near = embeddings.filters_of(x, codewords), embeddings.filters_of(close, codewords)
+        assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(found, near)]) > 0.985
+        strangers.append(np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(found, found[1:])]))
+    assert strangers[0] > 3 * strangers[1] and strangers[1] > 3 * strangers[2]
+
+
 def test_languages_and_mixed_spans(spark, none, small_dir):
     given = spark.read.parquet(f"{small_dir}/documents.parquet")
     held_out = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
