@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tasks import sorted_runs, with_library
+from ledgerloom.llm.tasks import whole_runs, with_library
 from ledgerloom.operators.components import connected_components
 from ledgerloom.sources.sinks import materialize
 
@@ -99,33 +99,40 @@ def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
 
     A pair that shares several filters counts in the first of them only.
     """
-    for run in sorted_runs(batches, 5):
-        here, low, high = (run.column(k)[0].as_py() for k in (2, 3, 4))
-        part, ids, copies = (run.column(k).to_numpy() for k in (5, 6, 7))
-        if len(ids) < 2:
-            continue
-        vectors = np.array(run.column(8).to_pylist(), dtype=np.float64)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        linked = vectors @ vectors.T >= least
-        np.fill_diagonal(linked, False)
-        if low != high:
-            linked &= part[:, None] != part[None, :]
-        rows = np.flatnonzero(linked.any(axis=1))
-        if len(rows) == 0:
-            continue
-        linked, ids, copies = linked[np.ix_(rows, rows)], ids[rows], copies[rows]
-        lists = [np.frombuffer(run.column(9)[int(i)].as_py(), dtype="<u4") for i in rows]
-        earlier = [f[f < here] for f in lists]
-        names, column = np.unique(np.concatenate(earlier), return_inverse=True)
-        row = np.repeat(np.arange(len(rows)), [len(f) for f in earlier])
-        for start in range(0, len(names), 1024):
-            some = (column >= start) & (column < start + 1024)
-            member = np.zeros((len(rows), 1024), dtype=np.float32)
-            member[row[some], column[some] - start] = 1
-            linked &= member @ member.T == 0
-        neighbours = linked @ copies
+    for table, starts in whole_runs(batches, 5):
+        filters, low, high, part, ids, copies = (table.column(k).to_numpy() for k in range(2, 8))
+        embeddings = table.column(8).combine_chunks()
+        offsets = embeddings.offsets.to_numpy() - embeddings.offsets[0].as_py()
+        values = embeddings.flatten().to_numpy().astype(np.float64)
+        values /= np.repeat(np.sqrt(np.add.reduceat(values**2, offsets[:-1])), np.diff(offsets))
+        for lo, hi in zip(starts, [*starts[1:], len(ids)]):
+            if hi - lo < 2:
+                continue
+            vectors = values[offsets[lo] : offsets[hi]].reshape(hi - lo, -1)
+            linked = vectors @ vectors.T >= least
+            np.fill_diagonal(linked, False)
+            if low[lo] != high[lo]:
+                linked &= part[lo:hi, None] != part[None, lo:hi]
+            if linked.any():
+                yield from _first_links(linked, filters[lo], ids[lo:hi], copies[lo:hi], table.column(9).slice(lo, hi - lo))
+
+
+def _first_links(linked: np.ndarray, here: int, ids: np.ndarray, copies: np.ndarray, packed: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    """The links of one cell without those of pairs that share an earlier filter."""
+    rows = np.flatnonzero(linked.any(axis=1))
+    linked, ids, copies = linked[np.ix_(rows, rows)], ids[rows], copies[rows]
+    earlier = [f[f < here] for f in (np.frombuffer(packed[int(i)].as_py(), dtype="<u4") for i in rows)]
+    names, column = np.unique(np.concatenate(earlier), return_inverse=True)
+    row = np.repeat(np.arange(len(rows)), [len(f) for f in earlier])
+    for start in range(0, len(names), 1024):
+        some = (column >= start) & (column < start + 1024)
+        member = np.zeros((len(rows), min(1024, len(names) - start)), dtype=np.float32)
+        member[row[some], column[some] - start] = 1
+        linked &= member @ member.T == 0
+    neighbours = linked @ copies
+    keep = neighbours > 0
+    if keep.any():
         parents = _spanning_forest(linked)
-        keep = neighbours > 0
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids[keep]), pa.array(neighbours[keep].astype(np.int64)), pa.array(ids[parents][keep])], names=["id", "n", "neighbour"]
         )
