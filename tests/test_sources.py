@@ -1,14 +1,17 @@
 """Readers and writers: declared schemas, tenant pruning, schema checks."""
 
+import datetime as dt
+import os
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import jobs
-from ledgerloom.schemas import LEDGER
+from ledgerloom.schemas import LEDGER, TABLES
 from ledgerloom.sources.sinks import JobOutput
 from ledgerloom.sources.tables import SchemaMismatchError, check_schema, read_table
+from ledgerloom.streaming.sources import stream_table
 
 
 def test_ingested_ledger_is_partitioned_and_pruned(spark, small_dir):
@@ -40,3 +43,31 @@ def test_numeric_looking_tenant_ids_stay_text(spark, scratch):
     spark.createDataFrame(rows, LEDGER).write.partitionBy("client_id").parquet(out.path("ledger_lines.parquet"))
     ids = sorted(r.client_id for r in read_table(spark, out.root, "ledger_lines").collect())
     assert ids == ["007", "7"]
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    schema = TABLES["login_events"]
+    landing, seen = str(tmp_path / "logins"), []
+    for n in range(5):
+        rows = [(n, f"user{n}@example.com", dt.datetime(2024, 1, 1 + n), "success")]
+        spark.createDataFrame(rows, "login_id long, email string, ts timestamp, outcome string").select(
+            *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+        ).coalesce(1).write.mode("append").parquet(landing)
+    source = stream_table(spark, "", "login_events", path=landing)
+    writer = source.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, batch_id: seen.append(batch.count())).start().awaitTermination()
+    assert seen == [5]
+
+
+@pytest.mark.parametrize(
+    ("job", "batches_in"),
+    [
+        (jobs.stream_login_last_seen, "updates"),
+    ],
+)
+def test_jobs_read_a_table_of_many_files_in_one_micro_batch(spark, small_dir, tmp_path, job, batches_in):
+    for name in ("login_events", "entry_comments", "comment_feed", "comment_replica", "tenants", "app_users", "access_roles"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    out = JobOutput(str(tmp_path / "out"))
+    assert job(spark, str(tmp_path), out).count() > 0
+    assert len([f for f in os.listdir(out.path(batches_in)) if f.startswith("batch_id=")]) == 1
