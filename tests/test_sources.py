@@ -64,6 +64,7 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     [
         (jobs.stream_login_last_seen, "updates"),
         (jobs.stream_comment_sync, "state/quarantine"),
+        (jobs.stream_comment_sync_quarantine, "state/quarantine"),
     ],
 )
 def test_jobs_read_a_table_of_many_files_in_one_micro_batch(spark, small_dir, tmp_path, job, batches_in):
