@@ -63,6 +63,7 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     ("job", "batches_in"),
     [
         (jobs.stream_login_last_seen, "updates"),
+        (jobs.stream_latest_comments, "updates"),
         (jobs.stream_comment_sync, "state/quarantine"),
         (jobs.stream_comment_sync_quarantine, "state/quarantine"),
     ],
