@@ -66,10 +66,12 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
         (jobs.stream_latest_comments, "updates"),
         (jobs.stream_comment_sync, "state/quarantine"),
         (jobs.stream_comment_sync_quarantine, "state/quarantine"),
+        (jobs.stream_monthly_reports, "state/staging/input"),
     ],
 )
 def test_jobs_read_a_table_of_many_files_in_one_micro_batch(spark, small_dir, tmp_path, job, batches_in):
-    for name in ("login_events", "entry_comments", "comment_feed", "comment_replica", "tenants", "app_users", "access_roles"):
+    tables = "ledger_lines login_events entry_comments comment_feed comment_replica tenants app_users access_roles"
+    for name in tables.split():
         spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     out = JobOutput(str(tmp_path / "out"))
     assert job(spark, str(tmp_path), out).count() > 0
