@@ -55,8 +55,12 @@ def report_comment_changes(
     changed = materialize(_changed_entries(comments, validated), "changed-entries")
     dated = registered(ledger, tenants).filter("txn_date is not null").withColumn("month_start", month_start("txn_date"))
     rows = with_line_keys(dated)
-    reached = rows.join(changed, ENTRY_KEYS, "left_semi").select(*_LINE).distinct()
-    reached = materialize(_on_same_line(rows, reached, "left_semi"), "reached-lines")
+    # Only postings whose entry has a comment, before or after, can show one: few of the ledger's, found once.
+    entries = comments.select(*ENTRY_KEYS).unionByName(changed.select(*ENTRY_KEYS)).distinct()
+    commented = rows.join(entries, ENTRY_KEYS, "left_semi").select(*_LINE, "entry_id", "ordering_id", "txn_date")
+    commented = materialize(commented, "commented-postings")
+    reached = commented.join(changed, ENTRY_KEYS, "left_semi").select(*_LINE).distinct()
+    reached = materialize(_on_same_line(commented, reached, "left_semi"), "reached-lines")
 
     before = _latest(comments.join(reached, ENTRY_KEYS, "left_semi"))
     kept = before.join(changed, ENTRY_KEYS, "left_anti")
