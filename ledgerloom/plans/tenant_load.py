@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import COMMENTS, LEDGER
-from ledgerloom.sources.sinks import JobOutput, read_back, write_table
+from ledgerloom.sources.sinks import JobOutput, read_back
 from ledgerloom.sources.tenant_sources import read_tenant_sources
 
 
@@ -25,6 +25,11 @@ def _folders(tenants: DataFrame, name: str, location: str) -> DataFrame:
     return tenants.select("client_id", path.alias("path"))
 
 
+def _write_by_tenant(rows: DataFrame, path: str, *sort_by: str) -> None:
+    """Write each task's rows by tenant, without a shuffle: source files hold one source's rows, so tasks meet few tenants."""
+    rows.sortWithinPartitions("client_id", *sort_by).write.mode("overwrite").partitionBy("client_id").parquet(path)
+
+
 def load_tenant_sources(
     spark: SparkSession, tenants: DataFrame, ledgers: str, comment_tables: str, out: JobOutput
 ) -> LoadedTables:
@@ -36,8 +41,8 @@ def load_tenant_sources(
     """
     ledger = read_tenant_sources(spark, _folders(tenants, "dataset", ledgers), LEDGER)
     comments = read_tenant_sources(spark, _folders(tenants, "comments_table_name", comment_tables), COMMENTS)
-    write_table(ledger, out.path("ledger"), partition_by=["client_id"], sort_by=["txn_date"])
-    write_table(comments, out.path("comments"), partition_by=["client_id"])
+    _write_by_tenant(ledger, out.path("ledger"), "txn_date")
+    _write_by_tenant(comments, out.path("comments"))
     return LoadedTables(
         ledger=read_back(spark, out.path("ledger"), LEDGER), comments=read_back(spark, out.path("comments"), COMMENTS)
     )

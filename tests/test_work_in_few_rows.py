@@ -3,7 +3,7 @@
 import datetime as dt
 
 from ledgerloom.operators.changes import validate_changes
-from ledgerloom.plans import comment_impact
+from ledgerloom.plans import comment_impact, tenant_load
 from ledgerloom.schemas import COMMENT_FEED, COMMENTS, LEDGER, TENANTS
 
 
@@ -30,3 +30,19 @@ def test_comment_changes_follow_commented_postings_only(spark, monkeypatch):
     ).collect()
     assert [(r.line_no, r.old_text, r.new_text) for r in found] == [(1, None, "new")]
     assert sizes["reached-lines"] == 1
+
+
+def test_loaded_sources_are_written_without_a_shuffle(spark, tmp_path):
+    source = spark.createDataFrame([{"client_id": c, "entry_id": "e"} for c in "abcab"], LEDGER).repartition(3)
+    source.write.parquet(str(tmp_path / "source"))
+    rows = spark.read.schema(LEDGER).parquet(str(tmp_path / "source"))
+    context = spark.sparkContext
+    context.setJobGroup("load", "load")
+    try:
+        tenant_load._write_by_tenant(rows, str(tmp_path / "table"), "txn_date")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("load")]
+    assert stages == [1]
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 5
