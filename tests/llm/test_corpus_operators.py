@@ -307,6 +307,21 @@ def test_vectors_match_brute_force(spark):
     assert embeddings.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_a_vector_is_sent_once_for_each_part_of_its_label(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((40, 16))
+    rows = [(i, (base[i % 40] + 0.09 * rng.standard_normal(16)).tolist(), i % 2) for i in range(300)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    sent = []
+    cells = embeddings._cells
+    monkeypatch.setattr(embeddings, "_cells", lambda vectors: sent.append(cells(vectors)) or sent[-1])
+    whole = sorted(embeddings.near_duplicate_vectors(frame).collect())
+    assert sent[0].count() == 300
+    monkeypatch.setattr(embeddings, "_VALUES", 16 * 50)
+    assert sorted(embeddings.near_duplicate_vectors(frame).collect()) == whole
+    assert sent[1].count() == 3 * 300 and any(r.n_links for r in whole)
+
+
 def test_more_vectors_get_more_filters_and_close_ones_still_share_some():
     rng = np.random.default_rng(3)
     x, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.standard_normal((2, 1500, 64)))
