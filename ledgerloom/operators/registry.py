@@ -13,13 +13,14 @@ involve (equal names, or names equal up to case, share it):
   request's own.
 
 Connected components of that graph are independent, so Spark replays each
-component in its own task (``applyInPandas``) in (ts, request_id) order.
+component on its own, many in a task, in (ts, request_id) order.
 Name keys (lower case, derived table names) are computed by Spark before the
 replay, so the replay compares precomputed texts only.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import derived_table_name
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.tasks import conform, ship_by_value
+from ledgerloom.operators.tasks import map_groups, ship_by_value
 from ledgerloom.sources.sinks import materialize
 
 ship_by_value(__name__)
@@ -50,23 +51,50 @@ def _val(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component; emit final tenants, outcomes and name history."""
-    comp = pdf["component"].iloc[0]
-    tenants: dict[str, dict] = {}
-    for r in pdf[pdf["kind"] == "tenant"].to_dict("records"):
-        tenants[r["client_id"]] = {
-            "client_name": r["client_name"],
-            "name_lower": r["name_lower"],
-            "name_key": r["name_key"],
-            "dataset": _val(r["dataset"]),
-            "comments_table_name": r["comments_table_name"],
-            "status": _val(r["status"]),
-            "created_at": _val(r["created_at"]),
-            "updated_at": _val(r["updated_at"]),
-            "since": (None, None),
-        }
-    reqs = pdf[pdf["kind"] == "request"].sort_values(["ts", "request_id"], kind="mergesort")
+class _Tenants(dict):
+    """Tenants by id, also found by their names, so that no request looks at every tenant."""
+
+    NAMES = ("client_name", "name_lower", "comments_table_name")
+
+    def __init__(self):
+        super().__init__()
+        self._ids = defaultdict(dict)
+
+    def put(self, cid: str, **values) -> None:
+        """Add a tenant, or change some values of one."""
+        old = self.get(cid)
+        for field in self.NAMES:
+            if field in values and (old is None or old[field] != values[field]):
+                if old is not None:
+                    del self._ids[field, old[field]][cid]
+                self._ids[field, values[field]][cid] = True
+        self[cid] = {**(old or {}), **values}
+
+    def drop(self, cid: str) -> None:
+        old = self.pop(cid)
+        for field in self.NAMES:
+            del self._ids[field, old[field]][cid]
+
+    def named(self, field: str, value) -> list[str]:
+        return list(self._ids.get((field, value), ()))
+
+
+def _replay(component: str, rows: list[dict]) -> list[dict]:
+    """Replay one component's requests, given in order; emit final tenants, outcomes and name history."""
+    tenants = _Tenants()
+    for r in (r for r in rows if r["kind"] == "tenant"):
+        tenants.put(
+            r["client_id"],
+            client_name=r["client_name"],
+            name_lower=r["name_lower"],
+            name_key=r["name_key"],
+            dataset=_val(r["dataset"]),
+            comments_table_name=r["comments_table_name"],
+            status=_val(r["status"]),
+            created_at=_val(r["created_at"]),
+            updated_at=_val(r["updated_at"]),
+            since=(None, None),
+        )
     out: list[dict] = []
 
     def history(cid: str, until_ts, until_id) -> None:
@@ -84,9 +112,9 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         )
 
     def taken(field: str, value, exclude: str | None = None) -> bool:
-        return any(cid != exclude and t[field] == value for cid, t in tenants.items())
+        return any(cid != exclude for cid in tenants.named(field, value))
 
-    for r in reqs.to_dict("records"):
+    for r in (r for r in rows if r["kind"] == "request"):
         action, ts, rid = r["action"], r["ts"], r["request_id"]
         name, dataset, new_name = _val(r["client_name"]), _val(r["dataset"]), _val(r["new_name"])
         outcome = None
@@ -96,17 +124,18 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             elif taken("client_name", name) or taken("comments_table_name", r["name_key"]):
                 outcome = "duplicate"
             else:
-                tenants[rid] = {
-                    "client_name": name,
-                    "name_lower": r["name_lower"],
-                    "name_key": r["name_key"],
-                    "dataset": dataset,
-                    "comments_table_name": r["name_key"],
-                    "status": None,
-                    "created_at": ts,
-                    "updated_at": ts,
-                    "since": (ts, rid),
-                }
+                tenants.put(
+                    rid,
+                    client_name=name,
+                    name_lower=r["name_lower"],
+                    name_key=r["name_key"],
+                    dataset=dataset,
+                    comments_table_name=r["name_key"],
+                    status=None,
+                    created_at=ts,
+                    updated_at=ts,
+                    since=(ts, rid),
+                )
                 outcome = "created"
         elif action == "update_client":
             cid = _val(r["client_id"])
@@ -117,11 +146,11 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             elif taken("client_name", name, cid) or taken("comments_table_name", r["name_key"], cid):
                 outcome = "duplicate"
             else:
-                t = tenants[cid]
-                if t["client_name"] != name:
+                if tenants[cid]["client_name"] != name:
                     history(cid, ts, rid)
-                    t["since"] = (ts, rid)
-                t.update(
+                    tenants.put(cid, since=(ts, rid))
+                tenants.put(
+                    cid,
                     client_name=name,
                     name_lower=r["name_lower"],
                     name_key=r["name_key"],
@@ -131,7 +160,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
                 )
                 outcome = "updated"
         elif action == "rename_client":
-            targets = [cid for cid, t in tenants.items() if t["name_lower"] == r["name_lower"]] if name is not None else []
+            targets = tenants.named("name_lower", r["name_lower"]) if name is not None else []
             if _blank(new_name):
                 outcome = "missing_field"
             elif not targets:
@@ -140,40 +169,40 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
                 outcome = "duplicate"
             else:
                 cid = targets[0]
-                t = tenants[cid]
-                if t["client_name"] != new_name:
+                if tenants[cid]["client_name"] != new_name:
                     history(cid, ts, rid)
-                    t["since"] = (ts, rid)
-                t.update(client_name=new_name, name_lower=r["new_lower"], name_key=r["new_key"], updated_at=ts)
+                    tenants.put(cid, since=(ts, rid))
+                tenants.put(cid, client_name=new_name, name_lower=r["new_lower"], name_key=r["new_key"], updated_at=ts)
                 outcome = "renamed"
         elif action == "upsert_client":
             if _blank(name) or _blank(dataset):
                 outcome = "missing_field"
             else:
-                match = next((cid for cid, t in tenants.items() if t["client_name"] == name), None)
+                match = next(iter(tenants.named("client_name", name)), None)
                 if taken("comments_table_name", r["name_key"], match):
                     outcome = "duplicate"
                 elif match is not None:
-                    tenants[match].update(dataset=dataset, comments_table_name=r["name_key"], updated_at=ts)
+                    tenants.put(match, dataset=dataset, comments_table_name=r["name_key"], updated_at=ts)
                     outcome = "updated"
                 else:
-                    tenants[rid] = {
-                        "client_name": name,
-                        "name_lower": r["name_lower"],
-                        "name_key": r["name_key"],
-                        "dataset": dataset,
-                        "comments_table_name": r["name_key"],
-                        "status": None,
-                        "created_at": ts,
-                        "updated_at": ts,
-                        "since": (ts, rid),
-                    }
+                    tenants.put(
+                        rid,
+                        client_name=name,
+                        name_lower=r["name_lower"],
+                        name_key=r["name_key"],
+                        dataset=dataset,
+                        comments_table_name=r["name_key"],
+                        status=None,
+                        created_at=ts,
+                        updated_at=ts,
+                        since=(ts, rid),
+                    )
                     outcome = "created"
         elif action == "delete_client":
             cid = _val(r["client_id"])
             if cid in tenants:
                 history(cid, ts, rid)
-                del tenants[cid]
+                tenants.drop(cid)
                 outcome = "deleted"
             else:
                 outcome = "not_found"
@@ -193,9 +222,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
                 "updated_at": t["updated_at"],
             }
         )
-    frame = pd.DataFrame(out)
-    frame["component"] = comp
-    return conform(frame, _ROW_SCHEMA)
+    return [{"component": component, **row} for row in out]
 
 
 def _request_rows(requests: DataFrame, actions: Sequence[str]) -> DataFrame:
@@ -293,7 +320,8 @@ def replay_registry(
         "new_lower",
         "new_key",
     )
-    replayed = tenant_rows.unionByName(request_rows).groupBy("component").applyInPandas(_replay, _ROW_SCHEMA)
+    in_order = [F.asc_nulls_last("ts"), F.asc_nulls_last("request_id")]
+    replayed = map_groups(tenant_rows.unionByName(request_rows), "component", in_order, _replay, _ROW_SCHEMA)
     replayed = materialize(replayed, "registry_replay")
     columns = ["client_id", "client_name", "dataset", "comments_table_name", "status", "created_at", "updated_at"]
     idle = tenants.join(tenant_comp.join(busy, "component", "left_semi"), "client_id", "left_anti")
