@@ -94,6 +94,14 @@ def effective_access(
     )
 
 
+def _while_standing(periods: DataFrame) -> DataFrame:
+    """Periods cut to those of their tenant, ``_from`` to ``_to``; empty ones drop out."""
+    # greatest and least pass over NULLs, which here means no bound.
+    return periods.select(
+        "user_id", "client_id", F.greatest("valid_from", "_from").alias("valid_from"), F.least("valid_to", "_to").alias("valid_to")
+    ).filter("valid_from is null or valid_to is null or valid_from < valid_to")
+
+
 def access_history(tenants: DataFrame, roles: DataFrame, role_periods: DataFrame, grant_periods: DataFrame) -> DataFrame:
     """Unbroken periods in which a user could see a tenant, as admin or by a grant.
 
@@ -101,21 +109,28 @@ def access_history(tenants: DataFrame, roles: DataFrame, role_periods: DataFrame
     stood and users held roles and grants; a NULL ``valid_from`` or ``valid_to`` has no
     bound.  What was opened and closed at one moment never counted.  Periods that
     overlap or touch are one, so a grant to an admin changes nothing.
+
+    Admins see every tenant, so most pairs are an admin's only period with a tenant never
+    granted.  Nothing can join those, and they are neither shuffled nor sorted.
     """
     admins = role_periods.join(roles.filter(F.col("role_name") == ADMIN_ROLE).select("role_id"), "role_id", "left_semi")
     stood = tenants.select("client_id", F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
-    pairs = stood.crossJoin(admins.select("user_id", "valid_from", "valid_to")).unionByName(
-        grant_periods.select("user_id", "client_id", "valid_from", "valid_to").join(stood, "client_id")
-    )
-    # greatest and least pass over NULLs, which here means no bound.
-    periods = pairs.select(
-        "user_id", "client_id", F.greatest("valid_from", "_from").alias("valid_from"), F.least("valid_to", "_to").alias("valid_to")
-    ).filter("valid_from is null or valid_to is null or valid_from < valid_to")
+    held = grant_periods.groupBy("user_id").agg(F.collect_set("client_id").alias("_held"))
+    times = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    admins = admins.select("user_id", "valid_from", "valid_to", times.alias("_times")).join(held, "user_id", "left")
+    # Few rows here become very many below, so they are spread whatever their size.
+    admins = admins.repartition(int(admins.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id", "valid_from")
+    once = F.col("_times") == 1
+    granted = F.coalesce(F.array_contains("_held", F.col("client_id")), F.lit(False))
+    alone = _while_standing(admins.filter(once).crossJoin(F.broadcast(stood)).filter(~granted))
+    periods = _while_standing(admins.filter(~once).crossJoin(F.broadcast(stood))).unionByName(
+        _while_standing(admins.filter(once).withColumn("client_id", F.explode("_held")).join(stood, "client_id"))
+    ).unionByName(_while_standing(grant_periods.join(stood, "client_id")))
     pair = Window.partitionBy("user_id", "client_id").orderBy("valid_from")
     earlier = pair.rowsBetween(Window.unboundedPreceding, -1)
     ended = F.max("valid_to").over(earlier) < F.col("valid_from")
     still_open = F.coalesce(F.max(F.col("valid_to").isNull()).over(earlier), F.lit(False))
-    return (
+    merged = (
         periods.withColumn("_new", F.coalesce(ended & ~still_open, F.lit(False)))
         .withColumn("_period", F.count_if("_new").over(pair.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("user_id", "client_id", "_period")
@@ -125,6 +140,7 @@ def access_history(tenants: DataFrame, roles: DataFrame, role_periods: DataFrame
         )
         .drop("_period")
     )
+    return alone.unionByName(merged)
 
 
 def check_access(

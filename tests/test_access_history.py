@@ -45,6 +45,23 @@ def test_periods_open_and_close_with_grants_roles_users_and_tenants(spark):
     ], key=str)
 
 
+def test_periods_of_admins_join_with_their_grants(spark):
+    tenants = [("t", None, None), ("late", at(2), None)]
+    roles = table(spark, "access_roles", dict(role_id="1", role_name="admin"), dict(role_id="2", role_name="user"))
+    held = [("once", "1", None, at(5)), ("twice", "1", at(1), at(3)), ("twice", "2", at(3), at(6)), ("twice", "1", at(6), None)]
+    granted = [("once", "t", at(4), at(8)), ("twice", "t", at(2), at(7))]
+    period = "valid_from timestamp, valid_to timestamp"
+    history = access_history(
+        spark.createDataFrame(tenants, f"client_id string, {period}"), roles,
+        spark.createDataFrame(held, f"user_id string, role_id string, {period}"),
+        spark.createDataFrame(granted, f"user_id string, client_id string, {period}"),
+    )
+    assert found(history, "user_id", "client_id", "valid_from", "valid_to") == sorted([
+        ("once", "t", None, at(8)), ("once", "late", at(2), at(5)),
+        ("twice", "t", at(1), None), ("twice", "late", at(2), at(3)), ("twice", "late", at(6), None),
+    ], key=str)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_periods_agree_with_the_log_up_to_any_moment(spark, data_root, folder):
     tables = [read_table(spark, f"{data_root}/{folder}", name) for name in TABLES]
